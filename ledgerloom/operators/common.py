@@ -108,3 +108,32 @@ def users_with_zero(users: DataFrame, stats: DataFrame, money_cols: Sequence[str
     for c in count_cols:
         joined = joined.withColumn(c, F.coalesce(F.col(c), F.lit(0)).cast("bigint"))
     return joined
+
+
+def global_positions(df: DataFrame, order: Sequence[Column], out_col: str,
+                     partitions: int | None = None) -> DataFrame:
+    """1-based position of every row in a total ``order`` over the whole table.
+
+    The table is range-partitioned on ``order`` (Spark samples the bounds, so
+    one heavy key value is spread like any other) and sorted inside each
+    partition; the position is the row's place in its partition plus the
+    number of rows in earlier partitions. The result is checkpointed, so both
+    passes see the same sort, and the per-partition counts are one small
+    number per partition.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sorted_df = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+                 .withColumn("_mid", F.monotonically_increasing_id())
+                 .checkpoint(eager=True))
+    part = F.shiftright(F.col("_mid"), 33)
+    local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
+    counts = {r["p"]: r["c"] for r in sorted_df.groupBy(part.alias("p"))
+              .agg(F.count(F.lit(1)).alias("c")).collect()}
+    offsets, running = [], 0
+    for p in range(max(counts) + 1 if counts else 1):
+        offsets.append(running)
+        running += counts.get(p, 0)
+    offset_arr = F.array(*[F.lit(o).cast("bigint") for o in offsets])
+    return (sorted_df.withColumn(out_col, F.element_at(offset_arr, part.cast("int") + 1) + local + 1)
+            .drop("_mid"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerloom.operators import stats
+from ledgerloom.operators import budgets, ledger, notifications, recurring, requests, split_bills, stats, users
 from ledgerloom.sources.tables import Wallet, read_wallet
 
 
@@ -72,3 +72,146 @@ def tag_variants_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dormant_accounts(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-01 00:00:00",
                      window_days: int = 90) -> DataFrame:
     return stats.dormant_accounts(load(spark, tables_dir), as_of, window_days)
+
+
+# ------------------------------------------------------------ ledger views
+
+def recent_transfers(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return ledger.recent_transfers(load(spark, tables_dir), n)
+
+
+def recent_totals(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return ledger.recent_totals(load(spark, tables_dir), n)
+
+
+def recent_audit(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    return ledger.recent_audit(load(spark, tables_dir), n)
+
+
+def balance_history(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
+    return ledger.balance_history(load(spark, tables_dir), start, end)
+
+
+def balance_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.balance_trend(ledger.balance_history(load(spark, tables_dir)))
+
+
+def ledger_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.ledger_reconciliation(load(spark, tables_dir))
+
+
+def audit_chain_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.audit_chain_breaks(load(spark, tables_dir))
+
+
+def transfer_audit_daily_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return ledger.transfer_audit_daily_diff(load(spark, tables_dir))
+
+
+def monthly_statements(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
+    return ledger.monthly_statements(load(spark, tables_dir), year)
+
+
+# ------------------------------------------------------------------ budgets
+
+def budget_summary(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
+    return budgets.budget_summary(load(spark, tables_dir), year, month)
+
+
+def budget_status(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
+    return budgets.budget_status(budgets.budget_summary(load(spark, tables_dir), year, month))
+
+
+def budget_month_history(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
+    return budgets.budget_month_history(load(spark, tables_dir), year)
+
+
+# ----------------------------------------------------------------- requests
+
+def request_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.request_feed(load(spark, tables_dir))
+
+
+def request_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.request_counts(load(spark, tables_dir))
+
+
+def request_response_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.request_response_times(load(spark, tables_dir))
+
+
+def request_outcomes_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.request_outcomes_daily(load(spark, tables_dir))
+
+
+def user_open_obligations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return requests.user_open_obligations(load(spark, tables_dir))
+
+
+# -------------------------------------------------------------- split bills
+
+def allocate_equal_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_bills.allocate_equal_shares(load(spark, tables_dir))
+
+
+def split_bill_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_bills.split_bill_list(load(spark, tables_dir))
+
+
+def split_bill_detail(spark: SparkSession, tables_dir: str, bill_ids=None) -> DataFrame:
+    return split_bills.split_bill_detail(load(spark, tables_dir), bill_ids)
+
+
+def open_bill_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return split_bills.open_bill_balances(load(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- recurring
+
+def recurring_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recurring.recurring_list(load(spark, tables_dir))
+
+
+def due_recurring(spark: SparkSession, tables_dir: str, today: str = "2025-01-01") -> DataFrame:
+    return recurring.due_recurring(load(spark, tables_dir), today)
+
+
+def recurring_forecast(spark: SparkSession, tables_dir: str, start: str = "2025-01-01",
+                       end: str = "2025-03-31") -> DataFrame:
+    return recurring.recurring_forecast(load(spark, tables_dir), start, end)
+
+
+def projected_balances(spark: SparkSession, tables_dir: str, start: str = "2025-01-01",
+                       end: str = "2025-03-31") -> DataFrame:
+    return recurring.projected_balances(load(spark, tables_dir), start, end)
+
+
+# ------------------------------------------------------------ notifications
+
+def build_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return notifications.build_notifications(load(spark, tables_dir))
+
+
+def notification_feed(spark: SparkSession, tables_dir: str, limit: int = 20,
+                      only_unread: bool = False) -> DataFrame:
+    return notifications.notification_feed(load(spark, tables_dir), limit, only_unread)
+
+
+def unread_counts(spark: SparkSession, tables_dir: str, cap: int = 10) -> DataFrame:
+    return notifications.unread_counts(load(spark, tables_dir), cap)
+
+
+def notification_backlog(spark: SparkSession, tables_dir: str,
+                         as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    return notifications.notification_backlog(load(spark, tables_dir), as_of)
+
+
+# -------------------------------------------------------------------- users
+
+def user_profiles(spark: SparkSession, tables_dir: str, user_ids=None) -> DataFrame:
+    return users.user_profiles(load(spark, tables_dir), user_ids)
+
+
+def contacts_for_viewers(spark: SparkSession, tables_dir: str,
+                         viewer_ids=(1, 2, 3, 4, 5, 6, 7, 8)) -> DataFrame:
+    return users.contacts_for_viewers(load(spark, tables_dir), viewer_ids)
