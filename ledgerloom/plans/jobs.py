@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import budgets, ledger, notifications, recurring, requests, split_bills, stats, users
+from ledgerloom.operators import transfer_commands
+from ledgerloom.session import new_output_dir
+from ledgerloom.sources.commands import parse_commands
 from ledgerloom.sources.tables import Wallet, read_wallet
 
 
@@ -215,3 +218,19 @@ def user_profiles(spark: SparkSession, tables_dir: str, user_ids=None) -> DataFr
 def contacts_for_viewers(spark: SparkSession, tables_dir: str,
                          viewer_ids=(1, 2, 3, 4, 5, 6, 7, 8)) -> DataFrame:
     return users.contacts_for_viewers(load(spark, tables_dir), viewer_ids)
+
+
+# ------------------------------------------------------------ batch writes
+
+def _run_batch(spark: SparkSession, job: str, result, out_dir: str | None) -> DataFrame:
+    """Write a batch result to a new folder and return its outcomes from there."""
+    target = out_dir or new_output_dir(spark, job)
+    paths = result.write(target)
+    return spark.read.parquet(paths["outcomes"])
+
+
+def apply_transfer_commands(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    wallet = load(spark, tables_dir)
+    parsed = parse_commands(wallet.commands)
+    return _run_batch(spark, "apply_transfer_commands",
+                      transfer_commands.apply_transfers(wallet, parsed), out_dir)
