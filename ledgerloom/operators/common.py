@@ -59,14 +59,17 @@ def rank_per_key(df: DataFrame, key: Sequence[str] | str, order: Sequence[Column
     return df.withColumn(rank_col, F.row_number().over(w))
 
 
-def number_rows(df: DataFrame, order_col: str, start: int, out_col: str,
+def number_rows(df: DataFrame, order: str | Sequence[str], start: int, out_col: str,
                 rows_per_bucket: int = 2_000_000) -> DataFrame:
-    """Number rows ``start + 1, start + 2, ...`` in ascending ``order_col``.
+    """Number rows ``start + 1, start + 2, ...`` in ascending ``order``.
 
-    ``order_col`` must be unique. The work is spread over quantile buckets of
-    ``order_col`` (at most 1000), each numbered by its own task; the offsets
-    of the buckets are a list of at most 1000 counts.
+    ``order`` (one column or several) must be unique. The work is spread over
+    quantile buckets of the first, numeric order column (at most 1000), each
+    numbered by its own task; the offsets of the buckets are a list of at most
+    1000 counts.
     """
+    order_cols = [order] if isinstance(order, str) else list(order)
+    order_col = order_cols[0]
     total = df.count()
     if total == 0:
         return df.withColumn(out_col, F.lit(None).cast("bigint"))
@@ -85,7 +88,7 @@ def number_rows(df: DataFrame, order_col: str, start: int, out_col: str,
         offsets.append(running)
         running += counts.get(b, 0)
     offset_arr = F.array(*[F.lit(o).cast("bigint") for o in offsets])
-    w = Window.partitionBy("_bucket").orderBy(order_col)
+    w = Window.partitionBy("_bucket").orderBy(*order_cols)
     return (bucketed
             .withColumn(out_col, F.lit(start).cast("bigint")
                         + F.element_at(offset_arr, F.col("_bucket") + 1)

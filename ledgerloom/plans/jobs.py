@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators import budgets, ledger, notifications, recurring, requests, split_bills, stats, users
-from ledgerloom.operators import transfer_commands
+from ledgerloom.operators import (budget_commands, notification_commands, recurring_commands, request_commands,
+                                  split_bill_commands, transfer_commands, user_commands)
+from ledgerloom.sources import commands as command_source
 from ledgerloom.session import new_output_dir
 from ledgerloom.sources.commands import parse_commands
 from ledgerloom.sources.tables import Wallet, read_wallet
@@ -234,3 +236,104 @@ def apply_transfer_commands(spark: SparkSession, tables_dir: str, out_dir: str |
     parsed = parse_commands(wallet.commands)
     return _run_batch(spark, "apply_transfer_commands",
                       transfer_commands.apply_transfers(wallet, parsed), out_dir)
+
+
+def _parsed(spark: SparkSession, tables_dir: str):
+    wallet = load(spark, tables_dir)
+    return wallet, parse_commands(wallet.commands)
+
+
+def parse_commands_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed commands (written per kind) and a rejects table with reasons."""
+    wallet = load(spark, tables_dir)
+    parsed = parse_commands(wallet.commands).checkpoint(eager=True)
+    target = out_dir or new_output_dir(spark, "parse_commands")
+    parsed.write.mode("overwrite").partitionBy("kind").parquet(f"{target}/typed")
+    command_source.rejects(parsed, wallet.commands).write.mode("overwrite").parquet(f"{target}/rejects")
+    return (spark.read.parquet(f"{target}/typed")
+            .select(*command_source.PARSED_COLUMNS))
+
+
+def respond_to_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    wallet, parsed = _parsed(spark, tables_dir)
+    return _run_batch(spark, "respond_to_requests", request_commands.respond_to_requests(wallet, parsed), out_dir)
+
+
+def create_money_requests(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    wallet, parsed = _parsed(spark, tables_dir)
+    return _run_batch(spark, "create_money_requests", request_commands.create_requests(wallet, parsed), out_dir)
+
+
+def run_recurring_schedules(spark: SparkSession, tables_dir: str, today: str = "2025-01-01",
+                            out_dir: str | None = None) -> DataFrame:
+    wallet = load(spark, tables_dir)
+    return _run_batch(spark, "run_recurring_schedules", recurring_commands.run_recurring(wallet, today), out_dir)
+
+
+def create_recurring(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    wallet, parsed = _parsed(spark, tables_dir)
+    return _run_batch(spark, "create_recurring", recurring_commands.create_recurring(wallet, parsed), out_dir)
+
+
+def update_recurring(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Patched schedules (one row per schedule touched by an accepted command)."""
+    wallet, parsed = _parsed(spark, tables_dir)
+    result = recurring_commands.update_recurring(wallet, parsed)
+    target = out_dir or new_output_dir(spark, "update_recurring")
+    paths = result.write(target)
+    return spark.read.parquet(paths["updated_schedules"])
+
+
+def cancel_recurring(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    wallet, parsed = _parsed(spark, tables_dir)
+    return _run_batch(spark, "cancel_recurring", recurring_commands.cancel_recurring(wallet, parsed), out_dir)
+
+
+def register_users(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    wallet, parsed = _parsed(spark, tables_dir)
+    return _run_batch(spark, "register_users", user_commands.register_users(wallet, parsed), out_dir)
+
+
+def verify_logins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wallet, parsed = _parsed(spark, tables_dir)
+    return user_commands.verify_logins(wallet, parsed)
+
+
+def upsert_budgets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The full budgets table after the batch."""
+    wallet, parsed = _parsed(spark, tables_dir)
+    result = budget_commands.upsert_budgets(wallet, parsed)
+    target = out_dir or new_output_dir(spark, "upsert_budgets")
+    paths = result.write(target)
+    return spark.read.parquet(paths["budgets"])
+
+
+def delete_budgets(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    wallet, parsed = _parsed(spark, tables_dir)
+    return _run_batch(spark, "delete_budgets", budget_commands.delete_budgets(wallet, parsed), out_dir)
+
+
+def mark_notifications_read(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    wallet, parsed = _parsed(spark, tables_dir)
+    return _run_batch(spark, "mark_notifications_read", notification_commands.mark_read(wallet, parsed), out_dir)
+
+
+def create_split_bills(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    wallet, parsed = _parsed(spark, tables_dir)
+    return _run_batch(spark, "create_split_bills", split_bill_commands.create_split_bills(wallet, parsed), out_dir)
+
+
+def allocate_custom_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
+    wallet, parsed = _parsed(spark, tables_dir)
+    return split_bill_commands.allocate_custom_shares(parsed)
+
+
+def settle_split_bills(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bill summaries; the updated participants and split_bills are written too."""
+    summary, parts, bills = split_bills.settle_split_bills(load(spark, tables_dir))
+    target = out_dir or new_output_dir(spark, "settle_split_bills")
+    from ledgerloom.sources.tables import write_table
+    write_table(parts, target, "participants")
+    write_table(bills, target, "split_bills")
+    summary.write.mode("overwrite").parquet(f"{target}/summary")
+    return spark.read.parquet(f"{target}/summary")
