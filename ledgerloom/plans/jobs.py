@@ -15,6 +15,10 @@ from ledgerloom.operators import (budget_commands, notification_commands, recurr
 from ledgerloom.sources import commands as command_source
 from ledgerloom.session import new_output_dir
 from ledgerloom.sources.commands import parse_commands
+from ledgerloom.operators import command_stats, graph, integrity, sketches
+from ledgerloom.plans import dashboards
+from ledgerloom.sources.ingest import ingest_wallet_tables as ingest_tables
+from ledgerloom.sources.tables import read_table
 from ledgerloom.sources.tables import Wallet, read_wallet
 
 
@@ -337,3 +341,59 @@ def settle_split_bills(spark: SparkSession, tables_dir: str, out_dir: str | None
     write_table(bills, target, "split_bills")
     summary.write.mode("overwrite").parquet(f"{target}/summary")
     return spark.read.parquet(f"{target}/summary")
+
+
+# --------------------------------------------------------- quality, ingest
+
+def constraint_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row breaking a key, reference, not-null, check, unique or width rule."""
+    return integrity.constraint_report(read_wallet(spark, tables_dir))
+
+
+def ingest_wallet_tables(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Curated copies of the raw tables (copies dropped) and the load report."""
+    return ingest_tables(spark, tables_dir, out_dir or new_output_dir(spark, "ingest_wallet_tables"))
+
+
+def command_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return command_stats.command_mix_daily(parse_commands(read_table(spark, tables_dir, "commands")))
+
+
+# ------------------------------------------------------- documents, lines
+
+def export_dashboards(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
+    """One JSON document per user, written to a folder; returns the documents."""
+    docs = dashboards.dashboards(load(spark, tables_dir), n)
+    target = out_dir or new_output_dir(spark, "export_dashboards")
+    docs.write.mode("overwrite").json(f"{target}/dashboards")
+    return docs
+
+
+def render_statements(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    return dashboards.render_statements(load(spark, tables_dir), as_of)
+
+
+# ---------------------------------------------------- sketches and graph
+
+def approx_distinct_counterparties(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_distinct_counterparties(read_table(spark, tables_dir, "transfers"))
+
+
+def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_daily_active_users(read_table(spark, tables_dir, "transfers"))
+
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_amount_quantiles(load(spark, tables_dir).transfers)
+
+
+def approx_top_recipients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return sketches.approx_top_recipients(load(spark, tables_dir).transfers)
+
+
+def transfer_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.connected_components(read_table(spark, tables_dir, "transfers"))
+
+
+def payment_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return graph.payment_cycles(load(spark, tables_dir).transfers)
