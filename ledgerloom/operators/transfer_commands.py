@@ -40,17 +40,28 @@ def transfer_checks(parsed: DataFrame, accounts: DataFrame) -> DataFrame:
                          err.alias("static_error"))
 
 
-def apply_transfers(wallet: Wallet, parsed: DataFrame) -> BatchResult:
-    """Settle the transfer commands of ``parsed`` against ``wallet``."""
+def id_bases(wallet: Wallet) -> dict[str, int]:
+    """Largest existing ids; new rows are numbered densely after them."""
+    return {"transfer": max_id(wallet.transfers, "transfer_id"),
+            "audit": max_id(wallet.audit_logs, "audit_id"),
+            "notification": max_id(wallet.notifications, "notification_id")}
+
+
+def apply_transfers(wallet: Wallet, parsed: DataFrame, bases: dict[str, int] | None = None) -> BatchResult:
+    """Settle the transfer commands of ``parsed`` against ``wallet``.
+
+    ``bases`` gives the largest existing transfer, audit and notification ids
+    when they are known (a stream keeps them between micro-batches); by
+    default they are read from the wallet's tables.
+    """
     checked = transfer_checks(parsed, wallet.accounts).checkpoint(eager=True)
     candidates = checked.filter(F.col("static_error").isNull())
     moves = candidates.select("seq", F.col("sender_user_id").alias("payer"),
                               F.col("recipient_user_id").alias("payee"), cents("amount").alias("cents"),
                               F.lit(True).alias("needs_funds"), F.lit(53004).alias("funds_error"))
     s = settle(moves, wallet.accounts)
-    transfer_base = max_id(wallet.transfers, "transfer_id")
-    audit_base = max_id(wallet.audit_logs, "audit_id")
-    notification_base = max_id(wallet.notifications, "notification_id")
+    bases = bases or id_bases(wallet)
+    transfer_base, audit_base, notification_base = bases["transfer"], bases["audit"], bases["notification"]
     accepted_seq = s.decisions.filter(F.col("ok")).select("seq")
     accepted = number_rows(candidates.join(accepted_seq, "seq", "left_semi"), "seq", transfer_base,
                            "transfer_id").withColumn("created_at", F.col("ts")).checkpoint(eager=True)
