@@ -14,8 +14,12 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import tag_key
 from ledgerloom.operators.common import legs
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.005
+# Relative standard deviation of the distinct-count sketches. Spark's HLL++
+# keeps dense registers per group (2^p of them), so the per-user sketch uses a
+# coarser precision than the per-day one; small groups are counted almost
+# exactly either way by the sketch's linear-counting range.
+PER_USER_RSD = 0.02
+PER_DAY_RSD = 0.005
 # Accuracy of the quantile summaries: rank error about n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -23,14 +27,14 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_counterparties(transfers: DataFrame) -> DataFrame:
     """Estimated number of distinct users each user sent to or received from."""
     return (legs(transfers).groupBy("user_id")
-            .agg(F.approx_count_distinct("counterparty_user_id", DISTINCT_RSD).cast("bigint")
+            .agg(F.approx_count_distinct("counterparty_user_id", PER_USER_RSD).cast("bigint")
                  .alias("counterparties")))
 
 
 def approx_daily_active_users(transfers: DataFrame) -> DataFrame:
     """Estimated distinct senders or recipients per calendar day."""
     return (legs(transfers).groupBy(F.to_date("created_at").alias("day"))
-            .agg(F.approx_count_distinct("user_id", DISTINCT_RSD).cast("bigint").alias("active_users")))
+            .agg(F.approx_count_distinct("user_id", PER_DAY_RSD).cast("bigint").alias("active_users")))
 
 
 def approx_amount_quantiles(distinct_transfers: DataFrame) -> DataFrame:

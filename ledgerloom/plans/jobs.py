@@ -15,7 +15,7 @@ from ledgerloom.operators import (budget_commands, notification_commands, recurr
 from ledgerloom.sources import commands as command_source
 from ledgerloom.session import new_output_dir
 from ledgerloom.sources.commands import parse_commands
-from ledgerloom.operators import command_stats, graph, integrity, sketches
+from ledgerloom.operators import command_stats, graph, integrity, models, sketches
 from ledgerloom.plans import dashboards
 from ledgerloom.sources.ingest import ingest_wallet_tables as ingest_tables
 from ledgerloom.sources.tables import read_table
@@ -397,3 +397,22 @@ def transfer_graph_components(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def payment_cycles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.payment_cycles(load(spark, tables_dir).transfers)
+
+
+# ------------------------------------------------------------------ models
+
+def tag_suggestion(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Suggested tags; the model and the hold-out accuracy are written to ``out_dir``."""
+    target = out_dir or new_output_dir(spark, "tag_suggestion")
+    suggestions, accuracy, _model = models.tag_suggestion(load(spark, tables_dir), f"{target}/model")
+    spark.createDataFrame([(accuracy,)], "hold_out_accuracy double").write.mode("overwrite").parquet(
+        f"{target}/accuracy")
+    return suggestions
+
+
+def spend_forecast(spark: SparkSession, tables_dir: str, month: str = "2025-01-01") -> DataFrame:
+    return models.spend_forecast(load(spark, tables_dir), month)
+
+
+def unusual_transfer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return models.unusual_transfer_scores(load(spark, tables_dir))
