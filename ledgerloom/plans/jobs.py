@@ -15,7 +15,7 @@ from ledgerloom.operators import (budget_commands, notification_commands, recurr
 from ledgerloom.sources import commands as command_source
 from ledgerloom.session import new_output_dir
 from ledgerloom.sources.commands import parse_commands
-from ledgerloom.operators import command_stats, graph, integrity, models, sketches
+from ledgerloom.operators import command_log, command_stats, graph, integrity, models, sketches
 from ledgerloom.plans import dashboards
 from ledgerloom.sources.ingest import ingest_wallet_tables as ingest_tables
 from ledgerloom.sources.tables import read_table
@@ -416,3 +416,13 @@ def spend_forecast(spark: SparkSession, tables_dir: str, month: str = "2025-01-0
 
 def unusual_transfer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return models.unusual_transfer_scores(load(spark, tables_dir))
+
+
+# ------------------------------------------------------------ command log
+
+def apply_command_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                      chunk_by: str = "day") -> DataFrame:
+    """Apply every command of the log in seq order; resumable by chunk."""
+    wallet = load(spark, tables_dir)
+    target = out_dir or new_output_dir(spark, "apply_command_log")
+    return command_log.run_command_log(spark, wallet, wallet.commands, target, chunk_by)
