@@ -421,8 +421,8 @@ def unusual_transfer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ command log
 
 def apply_command_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      chunk_by: str = "day") -> DataFrame:
-    """Apply every command of the log in seq order; resumable by chunk."""
+                      chunk_rows: int = 1_000_000) -> DataFrame:
+    """Apply every command of the log in seq order; resumable by chunk of seq."""
     wallet = load(spark, tables_dir)
     target = out_dir or new_output_dir(spark, "apply_command_log")
-    return command_log.run_command_log(spark, wallet, wallet.commands, target, chunk_by)
+    return command_log.run_command_log(spark, wallet, wallet.commands, target, chunk_rows)
