@@ -140,3 +140,21 @@ def global_positions(df: DataFrame, order: Sequence[Column], out_col: str,
     offset_arr = F.array(*[F.lit(o).cast("bigint") for o in offsets])
     return (sorted_df.withColumn(out_col, F.element_at(offset_arr, part.cast("int") + 1) + local + 1)
             .drop("_mid"))
+
+
+def rank_within(df: DataFrame, key: str, order: Sequence[Column], rank_col: str = "rank",
+                extra_aggs: Sequence[Column] = ()) -> DataFrame:
+    """1-based rank of each row within ``key`` in ``order``, safe for very large keys.
+
+    A window partitioned by ``key`` would put every row of the busiest key in one
+    task. Instead every row gets its position in one distributed sort on
+    (key, order) (see ``global_positions``); its rank is that position minus the
+    key's first position plus one. The first position comes from a per-key
+    aggregate that combines on the map side; ``extra_aggs`` are computed in the
+    same aggregate and joined to every row (for example a per-key count).
+    """
+    placed = global_positions(df, [F.col(key), *order], "_gpos")
+    starts = placed.groupBy(key).agg(F.min("_gpos").alias("_start"), *extra_aggs)
+    return (placed.join(starts, key)
+            .withColumn(rank_col, (F.col("_gpos") - F.col("_start") + 1).cast("int"))
+            .drop("_gpos", "_start"))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import sum_money
 from ledgerloom.functions.timeutil import ts_lit
-from ledgerloom.operators.common import RECEIVED, SENT, legs, top_n_per_key, users_with_zero
+from ledgerloom.operators.common import (RECEIVED, SENT, global_positions, legs, rank_within, top_n_per_key,
+                                        users_with_zero)
 from ledgerloom.sources.tables import Wallet
 
 BALANCE_UPDATED = "BALANCE_UPDATED"
@@ -98,7 +99,8 @@ def balance_history(wallet: Wallet, start=None, end=None) -> DataFrame:
 
     The opening balance is the current balance minus all of the account's
     deltas, whatever the bounds. Points are ranked oldest first, the opening
-    point first on a tie, then by audit id.
+    point first on a tie, then by audit id. Ranks come from one distributed
+    sort (``rank_within``), so a very busy account is spread over many tasks.
     """
     accounts = wallet.accounts.select("account_id", "user_id", "balance", "created_at")
     audit = wallet.audit_logs
@@ -115,10 +117,9 @@ def balance_history(wallet: Wallet, start=None, end=None) -> DataFrame:
     points = (bounded.join(accounts.select("account_id", "user_id"), "account_id")
               .select("user_id", F.col("action_date").alias("point_time"),
                       F.col("new_balance").alias("balance"), "audit_id", F.lit(1).alias("_o")))
-    w = Window.partitionBy("user_id").orderBy("point_time", "_o", "audit_id")
-    return (opening.unionByName(points)
-            .withColumn("rank", F.row_number().over(w).cast("int"))
-            .select("user_id", "rank", "point_time", "balance", "audit_id"))
+    ranked = rank_within(opening.unionByName(points), "user_id",
+                         [F.col("point_time"), F.col("_o"), F.col("audit_id")])
+    return ranked.select("user_id", "rank", "point_time", "balance", "audit_id")
 
 
 BALANCE_HISTORY_SQL = """
@@ -138,14 +139,16 @@ FROM p
 
 
 def balance_trend(history: DataFrame) -> DataFrame:
-    """Sparkline scaling of balance histories with at least two points."""
-    per_user = Window.partitionBy("user_id")
+    """Sparkline scaling of balance histories with at least two points.
+
+    The per-user point count, minimum and maximum are one map-side-combined
+    aggregate joined back to the points, not windows over each user's history.
+    """
     span = F.col("max_balance") - F.col("min_balance")
-    return (history
-            .withColumn("_n", F.count(F.lit(1)).over(per_user))
-            .filter(F.col("_n") >= 2)
-            .withColumn("min_balance", F.min("balance").over(per_user))
-            .withColumn("max_balance", F.max("balance").over(per_user))
+    per_user = history.groupBy("user_id").agg(F.count(F.lit(1)).alias("_n"),
+                                              F.min("balance").alias("min_balance"),
+                                              F.max("balance").alias("max_balance"))
+    return (history.join(per_user.filter(F.col("_n") >= 2), "user_id")
             .withColumn("_span", F.when(span == 0, F.lit(1)).otherwise(span).cast("double"))
             .withColumn("position", (F.col("rank") - 1).cast("double") / (F.col("_n") - 1).cast("double"))
             .withColumn("level", (F.col("balance") - F.col("min_balance")).cast("double") / F.col("_span"))
@@ -194,12 +197,21 @@ FROM accounts ac LEFT JOIN p ON p.account_id = ac.account_id
 
 
 def audit_chain_breaks(wallet: Wallet) -> DataFrame:
-    """Audit rows whose old balance is not the account's previous new balance."""
-    w = Window.partitionBy("account_id").orderBy("action_date", "audit_id")
-    return (wallet.audit_logs
-            .withColumn("previous_audit_id", F.lag("audit_id").over(w))
-            .withColumn("expected_old", F.lag("new_balance").over(w))
-            .filter(F.col("previous_audit_id").isNotNull() & (F.col("old_balance") != F.col("expected_old")))
+    """Audit rows whose old balance is not the account's previous new balance.
+
+    Rows get positions in one distributed sort on (account, action_date,
+    audit_id); a row's predecessor is the row one position earlier when it
+    belongs to the same account, found by an equi-join on position, so a very
+    busy account is not one task's window.
+    """
+    placed = global_positions(wallet.audit_logs.select("account_id", "audit_id", "old_balance", "new_balance",
+                                                       "action_date"),
+                              [F.col("account_id"), F.col("action_date"), F.col("audit_id")], "_pos")
+    previous = placed.select((F.col("_pos") + 1).alias("_pos"), F.col("account_id").alias("_prev_account"),
+                             F.col("audit_id").alias("previous_audit_id"),
+                             F.col("new_balance").alias("expected_old"))
+    return (placed.join(previous, "_pos")
+            .filter((F.col("_prev_account") == F.col("account_id")) & (F.col("old_balance") != F.col("expected_old")))
             .select("account_id", "audit_id", "previous_audit_id", "old_balance", "expected_old",
                     (F.col("old_balance") - F.col("expected_old")).cast("decimal(18,2)").alias("gap")))
 

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import sum_money
-from ledgerloom.operators.common import users_with_zero
+from ledgerloom.operators.common import rank_within, users_with_zero
 from ledgerloom.sources.tables import Wallet
 
 PENDING, ACCEPTED, DECLINED = "pending", "accepted", "declined"
@@ -28,9 +28,8 @@ def request_feed(wallet: Wallet) -> DataFrame:
     payer = u.select(F.col("user_id").alias("payer_user_id"), F.col("full_name").alias("payer_name"),
                      F.col("email").alias("payer_email"))
     named = wallet.requests.join(requester, "requester_user_id", "left").join(payer, "payer_user_id", "left")
-    w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc(), F.col("request_id").desc(),
-                                              F.col("role").desc())
-    return (_parties(named).withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("created_at").desc(), F.col("request_id").desc(), F.col("role").desc()]
+    return (rank_within(_parties(named), "user_id", order)
             .select("user_id", "request_id", "role", "rank", "requester_user_id", "requester_name",
                     "requester_email", "payer_user_id", "payer_name", "payer_email", "amount", "memo",
                     "status", "created_at", "responded_at"))

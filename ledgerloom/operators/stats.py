@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import sum_money
 from ledgerloom.functions.text import tag_key
 from ledgerloom.functions.timeutil import ts_lit
-from ledgerloom.operators.common import RECEIVED, SENT, legs, users_with_zero
+from ledgerloom.operators.common import RECEIVED, SENT, legs, rank_within, users_with_zero
 from ledgerloom.sources.tables import Wallet
 
 UNCATEGORIZED = "Uncategorized"
@@ -106,9 +106,8 @@ def spend_by_counterparty(wallet: Wallet, start=None, end=None) -> DataFrame:
              .agg(sum_money("amount").alias("total")))
     names = wallet.users.select(F.col("user_id").alias("recipient_user_id"),
                                 F.col("full_name").alias("recipient_name"))
-    w = Window.partitionBy("user_id").orderBy(F.col("total").desc(), F.col("recipient_user_id").asc())
-    return (pairs.join(names, "recipient_user_id", "left")
-            .withColumn("rank", F.row_number().over(w))
+    ranked = rank_within(pairs, "user_id", [F.col("total").desc(), F.col("recipient_user_id").asc()])
+    return (ranked.join(names, "recipient_user_id", "left")
             .select("user_id", "recipient_user_id", "recipient_name", "total", "rank"))
 
 
