@@ -1,8 +1,10 @@
 """Approximate statistics that stay cheap on very large transfer tables.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose partial
-sketches merge on the map side, so no distinct values are shuffled and
-repeated deliveries of a transfer cannot change the answer. Quantiles use
+Distinct counts use Apache DataSketches HLL sketches (``hll_sketch_agg``):
+partial sketches merge on the map side, so no distinct values are shuffled,
+repeated deliveries of a transfer cannot change the answer, and small sets are
+kept as exact coupon lists, so a user with a handful of counterparties is
+counted exactly while a hub's sketch stays a few kilobytes. Quantiles use
 Spark's Greenwald-Khanna summaries (``percentile_approx``).
 """
 
@@ -14,12 +16,9 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.text import tag_key
 from ledgerloom.operators.common import legs
 
-# Relative standard deviation of the distinct-count sketches. Spark's HLL++
-# keeps dense registers per group (2^p of them), so the per-user sketch uses a
-# coarser precision than the per-day one; small groups are counted almost
-# exactly either way by the sketch's linear-counting range.
-PER_USER_RSD = 0.02
-PER_DAY_RSD = 0.005
+# log2 of the number of HLL buckets: relative error about 1.04 / sqrt(2^k).
+PER_USER_LG_K = 12
+PER_DAY_LG_K = 14
 # Accuracy of the quantile summaries: rank error about n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
@@ -27,14 +26,15 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_counterparties(transfers: DataFrame) -> DataFrame:
     """Estimated number of distinct users each user sent to or received from."""
     return (legs(transfers).groupBy("user_id")
-            .agg(F.approx_count_distinct("counterparty_user_id", PER_USER_RSD).cast("bigint")
-                 .alias("counterparties")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("counterparty_user_id", PER_USER_LG_K))
+                 .cast("bigint").alias("counterparties")))
 
 
 def approx_daily_active_users(transfers: DataFrame) -> DataFrame:
     """Estimated distinct senders or recipients per calendar day."""
     return (legs(transfers).groupBy(F.to_date("created_at").alias("day"))
-            .agg(F.approx_count_distinct("user_id", PER_DAY_RSD).cast("bigint").alias("active_users")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", PER_DAY_LG_K)).cast("bigint")
+                 .alias("active_users")))
 
 
 def approx_amount_quantiles(distinct_transfers: DataFrame) -> DataFrame:
