@@ -30,16 +30,18 @@ def _spend_key() -> Column:
 
 
 def _spending(transfers: DataFrame, by_month: bool) -> DataFrame:
-    """Spending per (user, [month,] key) plus overall rows with key NULL."""
+    """Spending per (user, [month,] key) plus overall rows with key NULL.
+
+    Each transfer is exploded into its own key and the overall key (NULL), so
+    one scan and one map-side-combined aggregation give both.
+    """
     group = [F.col("sender_user_id").alias("user_id")]
     if by_month:
         group.append(F.trunc(F.col("created_at").cast("date"), "month").alias("month"))
-    per_key = (transfers.groupBy(*group, _spend_key().alias("key"))
-               .agg(sum_money("amount").alias("spent")))
-    cols = ["user_id", "month"] if by_month else ["user_id"]
-    overall = (per_key.groupBy(*cols).agg(sum_money("spent").alias("spent"))
-               .withColumn("key", F.lit(None).cast("string")))
-    return per_key.unionByName(overall)
+    keys = F.explode(F.array(_spend_key(), F.lit(None).cast("string"))).alias("key")
+    return (transfers.select(*group, "amount", keys)
+            .groupBy(*[c for c in ("user_id", "month") if by_month or c == "user_id"], "key")
+            .agg(sum_money("amount").alias("spent")))
 
 
 def percent_used(spent: Column, limit: Column) -> Column:

@@ -45,12 +45,14 @@ class Wallet:
     def deduplicated(self) -> "Wallet":
         """Keep one row per id in the at-least-once fact tables.
 
-        Copies are exact, so ``dropDuplicates`` on the id keeps the row itself;
-        the shuffle is by id, which is never skewed.
+        Copies are exact, so deduplicating on (id, time) keeps the same rows as
+        on the id alone; with the time column in the key, a later time filter
+        is a filter on a grouping key, which Catalyst pushes below the
+        aggregate and into the Parquet scan. The shuffle is by id, never skewed.
         """
         return self.replace(
-            transfers=self.transfers.dropDuplicates(["transfer_id"]),
-            audit_logs=self.audit_logs.dropDuplicates(["audit_id"]),
+            transfers=self.transfers.dropDuplicates(["transfer_id", "created_at"]),
+            audit_logs=self.audit_logs.dropDuplicates(["audit_id", "action_date"]),
         )
 
     @property
@@ -99,8 +101,10 @@ def write_table(df: DataFrame, root: str, name: str, mode: str = "overwrite") ->
     if name in schemas.MONTH_PARTITIONED:
         time_col = schemas.MONTH_PARTITIONED[name]
         writer_df = df.withColumn("month", F.date_format(time_col, "yyyy-MM"))
-        # Cluster rows of a month together so each task writes few files.
-        writer_df.repartition("month").write.mode(mode).partitionBy("month").parquet(path)
+        # Range-partition on time: tasks get balanced, contiguous time slices, so
+        # each writes into one or two month folders and no month is one task.
+        (writer_df.repartitionByRange(time_col).write.mode(mode).partitionBy("month")
+         .parquet(path))
     else:
         writer_df.write.mode(mode).parquet(path)
     return path
