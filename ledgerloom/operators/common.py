@@ -16,8 +16,16 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# ``running_sum_within`` runs a small pandas step in the Python workers; ship
+# this module by value so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SENT = "Sent"
 RECEIVED = "Received"
@@ -158,3 +166,42 @@ def rank_within(df: DataFrame, key: str, order: Sequence[Column], rank_col: str
     return (placed.join(starts, key)
             .withColumn(rank_col, (F.col("_gpos") - F.col("_start") + 1).cast("int"))
             .drop("_gpos", "_start"))
+
+
+def _partition_cumsum(value: str, out: str):
+    def run(batches):
+        total = 0
+        for pdf in batches:
+            c = pdf[value].to_numpy(dtype="int64").cumsum() + total
+            if len(c):
+                total = int(c[-1])
+            pdf[out] = c
+            yield pdf
+    return run
+
+
+def running_sum_within(df: DataFrame, key: str, order: Sequence[Column], value: str, out_col: str) -> DataFrame:
+    """Sum of the whole-number ``value`` over the rows of the same ``key`` before
+    each row in ``order`` (0 for a key's first row), safe for very large keys.
+
+    The table is sorted once across the cluster (``global_positions``); each
+    partition computes its running sums in one vectorised pass, partitions are
+    shifted by the totals of the partitions before them (one number each), and
+    every key subtracts the running total where it starts.
+    """
+    placed = global_positions(df, [F.col(key), *order], "_gpos")
+    schema = T.StructType(placed.schema.fields + [T.StructField("_cum", T.LongType())])
+    local = (placed.mapInPandas(_partition_cumsum(value, "_cum"), schema)
+             .withColumn("_part", F.spark_partition_id())
+             .checkpoint(eager=True))
+    totals = {r["_part"]: r["t"] for r in local.groupBy("_part").agg(F.max_by("_cum", "_gpos").alias("t")).collect()}
+    offsets, running = [], 0
+    for p in range(max(totals) + 1 if totals else 1):
+        offsets.append(running)
+        running += totals.get(p, 0) or 0
+    offset_arr = F.array(*[F.lit(o).cast("bigint") for o in offsets])
+    glob = local.withColumn("_g", F.col("_cum") + F.element_at(offset_arr, F.col("_part") + 1))
+    base = glob.groupBy(key).agg(F.min_by(F.col("_g") - F.col(value), "_gpos").alias("_base"))
+    return (glob.join(base, key)
+            .withColumn(out_col, F.col("_g") - F.col(value) - F.col("_base"))
+            .drop("_gpos", "_cum", "_part", "_g", "_base"))

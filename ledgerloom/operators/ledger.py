@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import sum_money
 from ledgerloom.functions.timeutil import ts_lit
-from ledgerloom.operators.common import (RECEIVED, SENT, global_positions, legs, rank_within, top_n_per_key,
-                                        users_with_zero)
+from ledgerloom.operators.common import (RECEIVED, SENT, global_positions, legs, rank_within,
+                                        running_sum_within, top_n_per_key, users_with_zero)
 from ledgerloom.sources.tables import Wallet
 
 BALANCE_UPDATED = "BALANCE_UPDATED"
@@ -321,7 +321,9 @@ def post_ledger(accounts: DataFrame, transfers: DataFrame) -> tuple[DataFrame, D
     Each transfer debits the sender's account, then credits the recipient's,
     with no funds check. Transfers with a party lacking an account are
     skipped whole. Returns ``(legs, balances)``: one row per leg with the
-    balance before and after it, and the final balance of every account.
+    balance before and after it, and the final balance of every account. The
+    balance before a leg is a running sum per account computed on one
+    distributed sort (``running_sum_within``), not a window per account.
     """
     acct = accounts.select("account_id", "user_id", "balance")
     sender = acct.select(F.col("user_id").alias("sender_user_id"), F.col("account_id").alias("_sa"))
@@ -332,10 +334,10 @@ def post_ledger(accounts: DataFrame, transfers: DataFrame) -> tuple[DataFrame, D
     credit = F.struct(F.lit("credit").alias("leg"), F.col("_ra").alias("account_id"),
                       F.col("amount").cast("decimal(18,2)").alias("delta"), F.lit(1).alias("_o"))
     entries = postable.select("transfer_id", F.inline(F.array(debit, credit)))
-    before = (Window.partitionBy("account_id").orderBy("transfer_id", "_o")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    posted = (entries.join(acct.select("account_id", F.col("balance").alias("_start")), "account_id")
-              .withColumn("old_balance", (F.col("_start") + F.coalesce(F.sum("delta").over(before), F.lit(0)))
+    prior = running_sum_within(entries.withColumn("_cents", (F.col("delta") * 100).cast("bigint")), "account_id",
+                               [F.col("transfer_id"), F.col("_o")], "_cents", "_before")
+    posted = (prior.join(acct.select("account_id", F.col("balance").alias("_start")), "account_id")
+              .withColumn("old_balance", (F.col("_start") + (F.col("_before").cast("decimal(20,0)") / 100))
                           .cast("decimal(18,2)"))
               .withColumn("new_balance", (F.col("old_balance") + F.col("delta")).cast("decimal(18,2)"))
               .select("transfer_id", "leg", "account_id", "old_balance", "new_balance", "delta"))
