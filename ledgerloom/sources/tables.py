@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
+from ledgerloom.operators.common import max_id, number_rows
 
 TABLE_NAMES = tuple(schemas.TABLES)
 
@@ -127,3 +128,36 @@ def read_curated(spark: SparkSession, root: str) -> Wallet:
         df = spark.read.schema(schemas.TABLES[name]).parquet(f"{root.rstrip('/')}/{name}")
         tables[name] = df.select(*schemas.TABLES[name].fieldNames())
     return Wallet(**tables)
+
+
+# Column defaults of the source schema, filled when appended rows leave them NULL.
+DEFAULTS = {
+    "accounts": {"currency_code": "USD"},
+    "audit_logs": {"action_label": "BALANCE_UPDATED"},
+    "notifications": {"is_read": False},
+    "recurring": {"is_active": True},
+    "requests": {"status": "pending"},
+    "split_bills": {"split_method": "equal", "status": "open"},
+    "participants": {"status": "pending"},
+}
+
+
+def append_rows(existing: DataFrame, new: DataFrame, name: str, order_by: str | list[str]) -> DataFrame:
+    """Bulk insert: fill column defaults, number the new rows' ids densely from the
+    largest existing id + 1 in ``order_by`` order, and append them.
+
+    ``new`` has the table's columns except the id (missing columns become NULL
+    or their default). Numbering runs in quantile buckets, not one task.
+    """
+    declared = schemas.TABLES[name]
+    key = schemas.key_column(name)
+    order = [order_by] if isinstance(order_by, str) else list(order_by)
+    filled = new
+    for field in declared.fields[1:]:
+        if field.name not in filled.columns:
+            filled = filled.withColumn(field.name, F.lit(None).cast(field.dataType))
+        default = DEFAULTS.get(name, {}).get(field.name)
+        if default is not None:
+            filled = filled.withColumn(field.name, F.coalesce(F.col(field.name), F.lit(default)))
+    numbered = number_rows(filled, order, max_id(existing, key), key)
+    return existing.unionByName(numbered.select(*[F.col(f.name).cast(f.dataType) for f in declared.fields]))

@@ -40,3 +40,19 @@ def test_number_rows_is_dense_in_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("seq"))
     out = number_rows(df, "seq", 100, "n", rows_per_bucket=600).orderBy("seq").collect()
     assert [r["n"] for r in out] == list(range(101, 5101))
+
+
+def test_append_rows_fills_defaults_and_numbers_in_order(spark):
+    import datetime as dt
+    from decimal import Decimal
+    from ledgerloom import schemas
+    from ledgerloom.sources.tables import append_rows
+    existing = spark.createDataFrame([(7, 1, 2, Decimal("5.00"), None, "pending", dt.datetime(2024, 1, 1), None)],
+                                     schemas.REQUESTS)
+    new = spark.createDataFrame([(30, 2, 1, Decimal("3.00")), (10, 3, 1, Decimal("4.00"))],
+                                "seq bigint, requester_user_id bigint, payer_user_id bigint, amount decimal(18,2)")
+    out = {r["request_id"]: r for r in append_rows(existing, new.withColumn(
+        "created_at", F.lit("2024-02-01 00:00:00").cast("timestamp_ntz")), "requests", "seq").collect()}
+    assert set(out) == {7, 8, 9}
+    assert out[8]["requester_user_id"] == 3 and out[9]["requester_user_id"] == 2
+    assert out[8]["status"] == "pending" and out[8]["memo"] is None
