@@ -361,3 +361,37 @@ def audit_from_snapshots(before: DataFrame, after: DataFrame, ts=None) -> DataFr
         out = out.withColumn("action_date", ts_lit(ts))
         cols.append("action_date")
     return out.select(*cols)
+
+
+def balance_at(wallet: Wallet, at) -> DataFrame:
+    """Every account's balance at a point in time, from its audit trail.
+
+    The balance is the new balance of the account's latest audit row at or
+    before ``at`` (by action_date, then audit_id); an account with no such row
+    has its opening balance (current balance minus all its deltas).
+    """
+    cut = ts_lit(at)
+    audit = wallet.audit_logs
+    latest = (audit.filter(F.col("action_date") <= cut).groupBy("account_id")
+              .agg(F.max_by("new_balance", F.struct("action_date", "audit_id")).alias("_latest"),
+                   F.count(F.lit(1)).alias("changes_before")))
+    net = audit.groupBy("account_id").agg(sum_money("delta").alias("_net"))
+    return (wallet.accounts.select("account_id", "user_id", "balance")
+            .join(latest, "account_id", "left").join(net, "account_id", "left")
+            .select("account_id", "user_id",
+                    F.coalesce("_latest", F.col("balance") - F.coalesce("_net", F.lit(0)))
+                    .cast("decimal(18,2)").alias("balance_at"),
+                    F.coalesce("changes_before", F.lit(0)).cast("bigint").alias("changes_before"),
+                    F.col("balance").alias("current_balance")))
+
+
+BALANCE_AT_SQL = """
+WITH a AS (SELECT DISTINCT * FROM audit_logs),
+l AS (SELECT account_id, arg_max(new_balance, (action_date, audit_id)) AS latest, count(*) AS n
+      FROM a WHERE action_date <= TIMESTAMP '2024-07-01 00:00:00' GROUP BY 1),
+n AS (SELECT account_id, sum(delta) AS net FROM a GROUP BY 1)
+SELECT ac.account_id, ac.user_id,
+       CAST(coalesce(l.latest, ac.balance - coalesce(n.net, 0)) AS DECIMAL(18,2)) AS balance_at,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS changes_before, ac.balance AS current_balance
+FROM accounts ac LEFT JOIN l ON l.account_id = ac.account_id LEFT JOIN n ON n.account_id = ac.account_id
+"""

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import sum_money
+from ledgerloom.functions.timeutil import ts_lit
 from ledgerloom.operators.common import rank_within, users_with_zero
 from ledgerloom.sources.tables import Wallet
 
@@ -145,3 +148,26 @@ a AS (SELECT u.user_id,
       FROM users u)
 SELECT *, CAST(owed - owes AS DECIMAL(18,2)) AS net_owed FROM a
 """
+
+
+def request_aging(wallet: Wallet, as_of) -> DataFrame:
+    """Pending requests per payer by age at ``as_of``: under 7 days, 7 to 30, over 30."""
+    at = dt.datetime.fromisoformat(str(as_of))
+    d7, d30 = ts_lit(at - dt.timedelta(days=7)), ts_lit(at - dt.timedelta(days=30))
+    created = F.col("created_at")
+    return (wallet.requests.filter(F.col("status") == PENDING).groupBy("payer_user_id")
+            .agg(F.count(F.lit(1)).alias("pending"), sum_money("amount").alias("pending_amount"),
+                 F.count_if(created > d7).alias("under_7d"),
+                 F.count_if((created <= d7) & (created > d30)).alias("d7_to_30"),
+                 F.count_if(created <= d30).alias("over_30d"),
+                 F.min("created_at").alias("oldest_pending_at")))
+
+
+REQUEST_AGING_SQL = """
+WITH p AS (SELECT *, TIMESTAMP '2025-01-01 00:00:00' - created_at AS age FROM requests WHERE status = 'pending')
+SELECT payer_user_id, count(*) AS pending, CAST(sum(amount) AS DECIMAL(18,2)) AS pending_amount,
+       count(*) FILTER (WHERE age < INTERVAL 7 DAY) AS under_7d,
+       count(*) FILTER (WHERE age >= INTERVAL 7 DAY AND age < INTERVAL 30 DAY) AS d7_to_30,
+       count(*) FILTER (WHERE age >= INTERVAL 30 DAY) AS over_30d, min(created_at) AS oldest_pending_at
+FROM p GROUP BY payer_user_id
+"""

@@ -426,3 +426,15 @@ def apply_command_log(spark: SparkSession, tables_dir: str, out_dir: str | None
     wallet = load(spark, tables_dir)
     target = out_dir or new_output_dir(spark, "apply_command_log")
     return command_log.run_command_log(spark, wallet, wallet.commands, target, chunk_rows)
+
+
+# ------------------------------------------------------------- more views
+
+def balance_at(spark: SparkSession, tables_dir: str, at: str = "2024-07-01 00:00:00") -> DataFrame:
+    """Every account's balance at a point in time, from the audit trail."""
+    return ledger.balance_at(load(spark, tables_dir), at)
+
+
+def request_aging(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Pending money requests per payer by age band."""
+    return requests.request_aging(load(spark, tables_dir), as_of)
