@@ -1,7 +1,7 @@
 """Learned and statistical views: tag suggestions, spend forecasts, unusual transfers.
 
 * ``tag_suggestion`` trains a Spark ML pipeline (tokenizer, count vectoriser,
-  multinomial Naive Bayes) on tagged transfers' memos, judged on a fixed
+  multinomial Naive Bayes) on tagged transfers' memos, evaluated on a fixed
   hold-out (transfer_id % 10 == 0) never used in training. Memos are trimmed
   and lower-cased first, so case and surrounding blanks cannot change a
   suggestion.
