@@ -19,12 +19,16 @@ from ledgerloom.operators import command_log, command_stats, graph, integrity, m
 from ledgerloom.plans import dashboards
 from ledgerloom.sources.ingest import ingest_wallet_tables as ingest_tables
 from ledgerloom.sources.tables import read_table
-from ledgerloom.sources.tables import Wallet, read_wallet
+from ledgerloom.sources.tables import Wallet, is_curated, read_wallet
 
 
 def load(spark: SparkSession, tables_dir: str) -> Wallet:
-    """The wallet under ``tables_dir`` with each transfer and audit row once."""
-    return read_wallet(spark, tables_dir, deduplicate=True)
+    """The wallet under ``tables_dir`` with each transfer and audit row once.
+
+    Raw tables get their copies removed here; tables written by
+    ``ingest_wallet_tables`` already hold each row once and are read as they are.
+    """
+    return read_wallet(spark, tables_dir, deduplicate=not is_curated(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- statistics

@@ -4,7 +4,10 @@ Each table is read with its declared schema; a file whose stored schema
 differs fails the job before anything is written. The at-least-once fact
 tables lose their twice-delivered copies. Transfers, audit rows and
 notifications are written partitioned by calendar month; the write replaces
-the target folder, so a rerun on the same input gives the same tables.
+the target folder, so a rerun on the same input gives the same tables. A
+marker folder (holding the load report) tells later jobs that the fact tables
+hold each row once, so reports on curated tables skip the copy-removal
+shuffle.
 """
 
 from __future__ import annotations
@@ -12,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom import schemas
-from ledgerloom.sources.tables import TABLE_NAMES, check_schema, read_table, table_path, write_table
+from ledgerloom.sources.tables import (CURATED_MARKER, TABLE_NAMES, check_schema, read_table, table_path,
+                                      write_table)
 
 
 def ingest_wallet_tables(spark: SparkSession, raw_dir: str, curated_dir: str) -> DataFrame:
@@ -27,5 +31,8 @@ def ingest_wallet_tables(spark: SparkSession, raw_dir: str, curated_dir: str) ->
         rows_read = raw.count()
         rows_written = spark.read.parquet(path).count()
         report.append((name, rows_read, rows_written, rows_read - rows_written))
-    return spark.createDataFrame(
+    result = spark.createDataFrame(
         report, "table_name string, rows_read bigint, rows_written bigint, copies_dropped bigint")
+    # The marker tells readers that copies are gone, so reports skip removing them.
+    result.coalesce(1).write.mode("overwrite").parquet(f"{curated_dir.rstrip('/')}/{CURATED_MARKER}")
+    return result

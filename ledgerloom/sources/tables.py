@@ -61,6 +61,21 @@ class Wallet:
         return self.users.sparkSession
 
 
+CURATED_MARKER = "_ledgerloom_curated"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any Hadoop-compatible storage."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
+def is_curated(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` was written by the ingest job (each fact row once)."""
+    return path_exists(spark, f"{root.rstrip('/')}/{CURATED_MARKER}")
+
+
 def table_path(root: str, name: str) -> str:
     """Path of a table stored either as ``name.parquet`` or as a folder ``name``."""
     single = f"{root.rstrip('/')}/{name}.parquet"

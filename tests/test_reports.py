@@ -149,3 +149,16 @@ def test_statement_lines_format(spark, sf001):
     row = lines.filter("section = 'transfer'").first()
     assert row["amount_text"][0] in "+-" and row["amount_text"][1] == "$"
     assert row["age"].endswith("ago") or row["age"] == "just now"
+
+
+def test_reports_on_curated_tables_equal_raw(spark, sf001):
+    out = tempfile.mkdtemp(prefix="curated-", dir="/tmp")
+    jobs.ingest_wallet_tables(spark, sf001, out)
+    from ledgerloom.sources.tables import is_curated
+    assert is_curated(spark, out) and not is_curated(spark, sf001)
+    for name in ("flow_summary", "budget_summary", "balance_history"):
+        a = jobs.__dict__[name](spark, sf001)
+        b = jobs.__dict__[name](spark, out)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
+    plan = jobs.flow_summary(spark, out)._jdf.queryExecution().executedPlan().toString()
+    assert "partial_first(" not in plan
