@@ -18,7 +18,7 @@ from ledgerloom.sources.commands import parse_commands
 from ledgerloom.operators import command_log, command_stats, graph, integrity, models, sketches
 from ledgerloom.plans import dashboards
 from ledgerloom.sources.ingest import ingest_wallet_tables as ingest_tables
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, write_table
 from ledgerloom.sources.tables import Wallet, is_curated, read_wallet
 
 
@@ -340,7 +340,6 @@ def settle_split_bills(spark: SparkSession, tables_dir: str, out_dir: str | None
     """Bill summaries; the updated participants and split_bills are written too."""
     summary, parts, bills = split_bills.settle_split_bills(load(spark, tables_dir))
     target = out_dir or new_output_dir(spark, "settle_split_bills")
-    from ledgerloom.sources.tables import write_table
     write_table(parts, target, "participants")
     write_table(bills, target, "split_bills")
     summary.write.mode("overwrite").parquet(f"{target}/summary")
