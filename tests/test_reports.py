@@ -162,3 +162,24 @@ def test_reports_on_curated_tables_equal_raw(spark, sf001):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, name
     plan = jobs.flow_summary(spark, out)._jdf.queryExecution().executedPlan().toString()
     assert "partial_first(" not in plan
+
+
+def test_statement_formats_on_built_rows(spark):
+    import datetime as dt
+    from builders import money, wallet
+    from ledgerloom.plans.dashboards import render_statements
+    at = dt.datetime(2024, 1, 5, 15, 4)
+    transfers = [(1, 1, 2, money("1234.50"), None, None, at),
+                 (2, 2, 1, money("5"), "lunch", None, at - dt.timedelta(days=3))]
+    audit = [(11, 101, money("2200"), money("965.50"), money("-1234.50"), "BALANCE_UPDATED", at)]
+    w = wallet(spark, transfers=transfers, audit_logs=audit)
+    lines = render_statements(w, "2024-01-05 16:00:00")
+    rows = {(r["user_id"], r["section"], r["rank"]): r for r in lines.collect()}
+    sent = rows[(1, "transfer", 1)]
+    assert (sent["title"], sent["detail"], sent["amount_text"]) == ("Bob Nguyen", "Sent • No memo", "-$1,234.50")
+    assert (sent["date_text"], sent["short_date"], sent["age"], sent["initials"]) == (
+        "Jan 5, 2024, 3:04 PM", "Jan 5", "56m ago", "BN")
+    got = rows[(1, "transfer", 2)]
+    assert (got["detail"], got["amount_text"], got["age"]) == ("Received • lunch", "+$5.00", "3d ago")
+    change = rows[(1, "audit", 1)]
+    assert (change["title"], change["amount_text"]) == ("$2,200.00 to $965.50", "-$1,234.50")
