@@ -11,13 +11,21 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every ledger job relies on: exact results do not depend on the
-# session's time zone, and AQE re-plans joins and coalesces partitions.
+# Settings the ledger jobs are tuned for: results do not depend on the
+# session's time zone; AQE re-plans joins (broadcasting a side only when its
+# measured size is under the threshold), splits skewed join partitions and
+# coalesces small ones towards 256 MB; file splits are 256 MB so a very large
+# table does not become millions of tasks; streaming state (the ids already
+# seen by the deduplicating streams) lives in RocksDB, off the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
 }
