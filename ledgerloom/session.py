@@ -7,6 +7,8 @@ executor, so a job never falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -45,20 +47,21 @@ def build_session(app_name: str = "ledgerloom", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder configured on the cluster.
 
-    Raises when none is configured: writing scratch data to a local folder
-    would be lost with the executor that wrote it.
+    A session in local mode has no other machines, so a temporary folder serves
+    where none is configured. On a cluster that raises: scratch data in a local
+    folder would be lost with the executor that wrote it.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
         root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running ledger jobs")
-    return root.rstrip("/")
+        if not root and re.fullmatch(r"local(\[.*\])?", context.master):
+            root = tempfile.mkdtemp(prefix="ledgerloom-")
+        if not root:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example an HDFS or object-store folder) before running ledger jobs")
+        context.setCheckpointDir(root)
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_output_dir(spark: SparkSession, job: str) -> str:
