@@ -10,6 +10,7 @@ from __future__ import annotations
 import numpy as np
 
 PIECE = 64
+AT_ONCE = 1 << 20
 
 
 def _tables() -> tuple[np.ndarray, list[np.ndarray]]:
@@ -46,6 +47,9 @@ def crc32c(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     sizes = np.diff(offsets)
     if not len(sizes):
         return np.zeros(0, np.uint32)
+    half = len(sizes) // 2
+    if half and offsets[-1] - offsets[0] > AT_ONCE:
+        return np.concatenate((crc32c(data, offsets[: half + 1]), crc32c(data, offsets[half:])))
     pieces = np.maximum(1, -(-sizes // PIECE))
     ends = np.cumsum(pieces)
     padded = np.zeros(int(ends[-1]) * PIECE, np.uint8)

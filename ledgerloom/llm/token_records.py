@@ -5,9 +5,9 @@ A record is one document: the byte length (64 bits), its masked CRC-32C, the ids
 masked CRC-32C. Documents stand in ascending ``doc_id`` order, and the index has
 a row per record, so a training job can read any records in any order.
 
-Encoding looks at each stretch of blanks and the word after it on its own:
-byte-level tokenizers never join a character and a blank after it into one
-token, so the ids are those of the whole text. That makes repeated words cheap.
+Encoding looks at every word, or run of signs, with the blanks before it on its
+own: byte-level tokenizers cut texts there anyway (but for an apostrophe before a
+letter), so the ids are those of the whole text. That makes repeated words cheap.
 
 Defined cases: a null text is an empty one and yields only the end id; rows that
 repeat a ``doc_id`` follow each other in the order of their texts; null ids come
@@ -31,20 +31,31 @@ from ledgerloom.llm.text import sorted_runs
 from ledgerloom.session import new_output_dir
 
 FILE_TEXT_BYTES = 64 << 20
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 600_000
 READ_BYTES = 8 << 20
+# Blanks as the tokenizer sees them: not the four separator control characters.
+BLANK, SIGN, WORD = r"[^\S\x1c-\x1f]", r"(?:[^\w\s]|[_\x1c-\x1f])", r"[^\W_]+(?:'[^\W_]+)*"
+PIECES = re.compile(rf"{BLANK}*(?:{WORD}|{SIGN}+(?:(?<='){WORD})?)|{BLANK}+")
+PLAIN_WORD = re.compile(r" ?[^\W\d_]+")
+# Byte-level tokenizers write each byte as a printable character.
+PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
 
 
 class EncodedWords(dict):
     """The ids, as bytes, of every stretch of text met so far."""
 
     def __init__(self, tokenizer, dtype: str):
-        self.tokenizer, self.dtype = tokenizer, dtype
+        self.tokenizer, self.model, self.dtype = tokenizer, tokenizer.model, dtype
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
+        if PLAIN_WORD.fullmatch(word) and word.isalpha() | word[1:].isalpha():
+            ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        ids = np.array(ids, self.dtype).tobytes()
         self[word] = ids
         return ids
 
@@ -67,7 +78,7 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, end_id: int, folde
         tokenizer.encode_special_tokens = True
         width = 2 if max(tokenizer.get_vocab_size(), end_id) <= 1 << 16 else 4
         encoded = EncodedWords(tokenizer, f"<u{width}")
-        split, end = re.compile(r"\s*\S+|\s+").findall, np.array([end_id], f"<u{width}").tobytes()
+        split, end = PIECES.findall, np.array([end_id], f"<u{width}").tobytes()
         part, at, out, uri = TaskContext.get().partitionId(), 0, None, None
         for batch in batches:
             ids = [b"".join([*map(encoded.__getitem__, split(t)), end]) for t in batch.column("text").to_pylist()]
