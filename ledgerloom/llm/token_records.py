@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,11 @@ from ledgerloom.llm.text import sorted_runs
 from ledgerloom.session import new_output_dir
 
 FILE_TEXT_BYTES = 64 << 20
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_500_000
 READ_BYTES = 8 << 20
 # Blanks as the tokenizer sees them: not the four separator control characters.
 BLANK, SIGN, WORD = r"[^\S\x1c-\x1f]", r"(?:[^\w\s]|[_\x1c-\x1f])", r"[^\W_]+(?:'[^\W_]+)*"
 PIECES = re.compile(rf"{BLANK}*(?:{WORD}|{SIGN}+(?:(?<='){WORD})?)|{BLANK}+")
-PLAIN_WORD = re.compile(r" ?[^\W\d_]+")
 # Byte-level tokenizers write each byte as a printable character.
 PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(PRINTABLE)))}
@@ -45,17 +45,17 @@ BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted(set(range(256)) - set(PR
 class EncodedWords(dict):
     """The ids, as bytes, of every stretch of text met so far."""
 
-    def __init__(self, tokenizer, dtype: str):
-        self.tokenizer, self.model, self.dtype = tokenizer, tokenizer.model, dtype
+    def __init__(self, tokenizer, width: int):
+        self.tokenizer, self.model, self.code = tokenizer, tokenizer.model, "H" if width == 2 else "I"
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        if PLAIN_WORD.fullmatch(word) and word.isalpha() | word[1:].isalpha():
+        if word.removeprefix(" ").isalpha():
             ids = [t.id for t in self.model.tokenize(word.encode().decode("latin-1").translate(BYTE_LETTERS))]
         else:
             ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        ids = np.array(ids, self.dtype).tobytes()
+        ids = array(self.code, ids).tobytes()
         self[word] = ids
         return ids
 
@@ -77,7 +77,7 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, end_id: int, folde
         tokenizer = Tokenizer.from_file(tokenizer_file)
         tokenizer.encode_special_tokens = True
         width = 2 if max(tokenizer.get_vocab_size(), end_id) <= 1 << 16 else 4
-        encoded = EncodedWords(tokenizer, f"<u{width}")
+        encoded = EncodedWords(tokenizer, width)
         split, end = PIECES.findall, np.array([end_id], f"<u{width}").tobytes()
         part, at, out, uri = TaskContext.get().partitionId(), 0, None, None
         for batch in batches:
