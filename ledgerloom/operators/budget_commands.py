@@ -11,6 +11,7 @@ from ledgerloom.operators.batch import BatchResult
 from ledgerloom.operators.common import max_id, number_rows
 from ledgerloom.sources.commands import of_kind
 from ledgerloom.sources.tables import Wallet
+from ledgerloom.session import checkpointed
 
 INVALID = 400
 
@@ -24,7 +25,7 @@ def upsert_budgets(wallet: Wallet, parsed: DataFrame) -> BatchResult:
     """
     c = of_kind(parsed, "budget_upsert")
     err = (F.when(~F.col("valid"), F.lit(INVALID)).when(cents("amount") <= 0, F.lit(56000)))
-    checked = c.withColumn("error_code", err.cast("int")).withColumn("_key", tag_key("tag")).checkpoint(eager=True)
+    checked = c.withColumn("error_code", err.cast("int")).withColumn("_key", tag_key("tag")).transform(checkpointed)
     ok = checked.filter(F.col("error_code").isNull())
     per_key = (ok.groupBy("user_id", "_key")
                .agg(F.max_by("amount", "seq").alias("_limit"), F.max_by("ts", "seq").alias("_updated"),
@@ -56,7 +57,7 @@ def delete_budgets(wallet: Wallet, parsed: DataFrame) -> BatchResult:
                .withColumn("error_code", F.when(~F.col("valid"), F.lit(INVALID))
                            .when(~F.coalesce(matches, F.lit(False)) | (F.col("seq") != F.col("_winner")),
                                  F.lit(56001)).cast("int"))
-               .checkpoint(eager=True))
+               .transform(checkpointed))
     gone = checked.filter(F.col("error_code").isNull()).select(F.col("target_id").alias("budget_id"))
     table = wallet.budgets.join(gone, "budget_id", "left_anti")
     outcomes = checked.select("seq", F.col("error_code").isNull().alias("ok"), "error_code")

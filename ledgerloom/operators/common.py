@@ -7,13 +7,12 @@
   partial ``WindowGroupLimit`` before the shuffle, so a very busy key sends at
   most n rows per input partition.
 * ``number_rows`` numbers rows densely in a global order without a single-task
-  window: rows are cut into quantile buckets, numbered inside each bucket, and
-  shifted by the bucket's offset (one small count per bucket).
+  window: they are sorted across the cluster, numbered inside each partition,
+  and shifted by the rows before it (one small count per partition).
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import sys
@@ -22,6 +21,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from ledgerloom.session import checkpointed
 
 # ``running_sum_within`` runs a small pandas step in the Python workers; ship
 # this module by value so executors need no installed copy of the package.
@@ -67,41 +67,15 @@ def rank_per_key(df: DataFrame, key: Sequence[str] | str, order: Sequence[Column
     return df.withColumn(rank_col, F.row_number().over(w))
 
 
-def number_rows(df: DataFrame, order: str | Sequence[str], start: int, out_col: str,
-                rows_per_bucket: int = 2_000_000) -> DataFrame:
+def number_rows(df: DataFrame, order: str | Sequence[str], start: int, out_col: str) -> DataFrame:
     """Number rows ``start + 1, start + 2, ...`` in ascending ``order``.
 
-    ``order`` (one column or several) must be unique. The work is spread over
-    quantile buckets of the first, numeric order column (at most 1000), each
-    numbered by its own task; the offsets of the buckets are a list of at most
-    1000 counts.
+    ``order`` (one column or several) must be unique. The work is one
+    distributed sort, see ``global_positions``.
     """
     order_cols = [order] if isinstance(order, str) else list(order)
-    order_col = order_cols[0]
-    total = df.count()
-    if total == 0:
-        return df.withColumn(out_col, F.lit(None).cast("bigint"))
-    k = max(1, min(1000, math.ceil(total / rows_per_bucket)))
-    if k == 1:
-        bucket = F.lit(0)
-    else:
-        qs = [i / k for i in range(1, k)]
-        bounds = df.select(F.percentile_approx(order_col, qs, 10_000).alias("b")).first()["b"]
-        bound_arr = F.array(*[F.lit(b) for b in sorted(set(bounds))])
-        bucket = F.size(F.filter(bound_arr, lambda b: b < F.col(order_col)))
-    bucketed = df.withColumn("_bucket", bucket)
-    counts = {r["_bucket"]: r["count"] for r in bucketed.groupBy("_bucket").count().collect()}
-    offsets, running = [], 0
-    for b in range(max(counts) + 1):
-        offsets.append(running)
-        running += counts.get(b, 0)
-    offset_arr = F.array(*[F.lit(o).cast("bigint") for o in offsets])
-    w = Window.partitionBy("_bucket").orderBy(*order_cols)
-    return (bucketed
-            .withColumn(out_col, F.lit(start).cast("bigint")
-                        + F.element_at(offset_arr, F.col("_bucket") + 1)
-                        + F.row_number().over(w))
-            .drop("_bucket"))
+    placed = global_positions(df, [F.col(c) for c in order_cols], out_col)
+    return placed.withColumn(out_col, F.col(out_col) + F.lit(start).cast("bigint"))
 
 
 def max_id(df: DataFrame, col: str) -> int:
@@ -136,7 +110,7 @@ def global_positions(df: DataFrame, order: Sequence[Column], out_col: str,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sorted_df = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                  .withColumn("_mid", F.monotonically_increasing_id())
-                 .checkpoint(eager=True))
+                 .transform(checkpointed))
     part = F.shiftright(F.col("_mid"), 33)
     local = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     counts = {r["p"]: r["c"] for r in sorted_df.groupBy(part.alias("p"))
@@ -193,7 +167,7 @@ def running_sum_within(df: DataFrame, key: str, order: Sequence[Column], value:
     schema = T.StructType(placed.schema.fields + [T.StructField("_cum", T.LongType())])
     local = (placed.mapInPandas(_partition_cumsum(value, "_cum"), schema)
              .withColumn("_part", F.spark_partition_id())
-             .checkpoint(eager=True))
+             .transform(checkpointed))
     totals = {r["_part"]: r["t"] for r in local.groupBy("_part").agg(F.max_by("_cum", "_gpos").alias("t")).collect()}
     offsets, running = [], 0
     for p in range(max(totals) + 1 if totals else 1):

@@ -29,6 +29,7 @@ from ledgerloom.functions.money import sum_money
 from ledgerloom.functions.text import tag_key
 from ledgerloom.operators import recurring as recurring_views
 from ledgerloom.sources.tables import Wallet
+from ledgerloom.session import checkpointed
 
 HOLD_OUT_MODULUS = 10
 
@@ -41,7 +42,7 @@ def tag_pipeline() -> Pipeline:
     return Pipeline(stages=[
         StringIndexer(inputCol="label_tag", outputCol="label", handleInvalid="skip"),
         RegexTokenizer(inputCol="memo_text", outputCol="tokens", pattern=r"\s+", toLowercase=True),
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=1 << 18),
+        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=(1 << 31) - 1),
         NaiveBayes(smoothing=1.0, modelType="multinomial"),
     ])
 
@@ -65,7 +66,7 @@ def tag_suggestion(wallet: Wallet, model_dir: str | None = None) -> tuple[DataFr
     scored = to_tag.transform(model.stages[3].transform(model.stages[2].transform(model.stages[1].transform(targets))))
     out = scored.select("transfer_id", F.col("tag").isNotNull().alias("held_out"), "suggested_tag",
                         F.array_max(vector_to_array("probability")).alias("confidence"), "label_tag")
-    out = out.checkpoint(eager=True)
+    out = out.transform(checkpointed)
     accuracy = (out.filter("held_out")
                 .agg(F.avg((F.col("suggested_tag") == F.col("label_tag")).cast("double"))).first()[0]) or 0.0
     return out.drop("label_tag"), float(accuracy), model

@@ -18,6 +18,7 @@ from ledgerloom.operators.common import max_id, number_rows
 from ledgerloom.operators.settle import cents_to_money, settle, updated_accounts
 from ledgerloom.sources.commands import of_kind
 from ledgerloom.sources.tables import Wallet
+from ledgerloom.session import checkpointed
 
 INVALID = 400
 
@@ -54,7 +55,7 @@ def apply_transfers(wallet: Wallet, parsed: DataFrame, bases: dict[str, int] | N
     when they are known (a stream keeps them between micro-batches); by
     default they are read from the wallet's tables.
     """
-    checked = transfer_checks(parsed, wallet.accounts).checkpoint(eager=True)
+    checked = transfer_checks(parsed, wallet.accounts).transform(checkpointed)
     candidates = checked.filter(F.col("static_error").isNull())
     moves = candidates.select("seq", F.col("sender_user_id").alias("payer"),
                               F.col("recipient_user_id").alias("payee"), cents("amount").alias("cents"),
@@ -64,7 +65,7 @@ def apply_transfers(wallet: Wallet, parsed: DataFrame, bases: dict[str, int] | N
     transfer_base, audit_base, notification_base = bases["transfer"], bases["audit"], bases["notification"]
     accepted_seq = s.decisions.filter(F.col("ok")).select("seq")
     accepted = number_rows(candidates.join(accepted_seq, "seq", "left_semi"), "seq", transfer_base,
-                           "transfer_id").withColumn("created_at", F.col("ts")).checkpoint(eager=True)
+                           "transfer_id").withColumn("created_at", F.col("ts")).transform(checkpointed)
     transfers = posted_transfers(accepted)
     audit = audit_rows(accepted, s, wallet.accounts, transfer_base, audit_base)
     notes = transfer_notifications(transfers, wallet.users, transfer_base, notification_base)

@@ -13,7 +13,7 @@ from ledgerloom.operators import budgets, ledger, notifications, recurring, requ
 from ledgerloom.operators import (budget_commands, notification_commands, recurring_commands, request_commands,
                                   split_bill_commands, transfer_commands, user_commands)
 from ledgerloom.sources import commands as command_source
-from ledgerloom.session import new_output_dir
+from ledgerloom.session import checkpointed, new_output_dir
 from ledgerloom.sources.commands import parse_commands
 from ledgerloom.operators import command_log, command_stats, graph, integrity, models, sketches
 from ledgerloom.plans import dashboards
@@ -254,7 +254,7 @@ def _parsed(spark: SparkSession, tables_dir: str):
 def parse_commands_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed commands (written per kind) and a rejects table with reasons."""
     wallet = load(spark, tables_dir)
-    parsed = parse_commands(wallet.commands).checkpoint(eager=True)
+    parsed = parse_commands(wallet.commands).transform(checkpointed)
     target = out_dir or new_output_dir(spark, "parse_commands")
     parsed.write.mode("overwrite").partitionBy("kind").parquet(f"{target}/typed")
     command_source.rejects(parsed, wallet.commands).write.mode("overwrite").parquet(f"{target}/rejects")
@@ -424,7 +424,7 @@ def unusual_transfer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ command log
 
 def apply_command_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      chunk_rows: int = 1_000_000) -> DataFrame:
+                      chunk_rows: int | None = None) -> DataFrame:
     """Apply every command of the log in seq order; resumable by chunk of seq."""
     wallet = load(spark, tables_dir)
     target = out_dir or new_output_dir(spark, "apply_command_log")

@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the ledger jobs are tuned for: results do not depend on the
 # session's time zone; AQE re-plans joins (broadcasting a side only when its
@@ -64,6 +64,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return context.getCheckpointDir().rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{checkpoint_root(spark)}/ledgerloom-output/{job}/{uuid.uuid4().hex}"

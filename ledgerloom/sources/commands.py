@@ -13,6 +13,8 @@ it is > 0, so a later business rule on whole cents can still refuse it.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -60,6 +62,8 @@ def _field_names() -> list[str]:
     return sorted(names)
 
 
+# The largest storable amount. A transfer above it is cut to it: no balance covers either.
+LARGEST_AMOUNT = Decimal("9999999999999999.99")
 NUMBER_FIELDS = sorted(set(TARGET_FIELD.values()) | set(MONEY_FIELD.values()))
 LIST_FIELDS = ("notificationIds", "participantUserIds", "participantAmounts")
 
@@ -157,6 +161,9 @@ def parse_commands(commands: DataFrame) -> DataFrame:
                .otherwise(F.lit(DEFAULT_OPENING_BALANCE).cast("decimal(38,10)")))
     money_value = F.when(kind == "register", opening).otherwise(raw_money)
 
+    # Decimals keep ten places, so the sign of a tiny amount is read off its text.
+    exact_sign = _by_kind(MONEY_FIELD, lambda name: trim_text(F.col(f"_s_{name}")).try_cast("double"))
+
     def blank(name: str) -> Column:
         return F.coalesce(trim_text(_text(name)), F.lit("")) == ""
 
@@ -169,7 +176,7 @@ def parse_commands(commands: DataFrame) -> DataFrame:
         (F.col("user_id").isNull() & ~kind_in(*ANONYMOUS_KINDS), "no signed-in user"),
         (kind_in(*TARGET_FIELD) & ~(target.isNotNull() & (target > 0)), "id is not a whole number > 0"),
         (kind_in("transfer", "request", "recurring_create", "budget_upsert", "split_bill")
-         & ~F.coalesce(raw_money > 0, F.lit(False)), "amount is not > 0"),
+         & ~F.coalesce(raw_money.isNotNull() & (exact_sign > 0), F.lit(False)), "amount is not > 0"),
         ((kind == "register") & ~F.coalesce(opening >= 0, F.lit(False)), "opening balance is < 0"),
         ((kind == "respond") & (F.coalesce(F.col("_t_accept"), F.lit("")) != "BOOLEAN"),
          "accept is not a JSON boolean"),
@@ -184,9 +191,8 @@ def parse_commands(commands: DataFrame) -> DataFrame:
         ((kind == "recurring_create") & blank("nextRunDate"), "nextRunDate is blank"),
         ((kind == "recurring_create") & ~F.coalesce(_text("frequency").isin(*FREQUENCIES), F.lit(False)),
          "frequency is not daily, weekly, biweekly or monthly"),
-        ((kind == "recurring_update") & _present("frequency")
-         & ~F.coalesce(_text("frequency").isin(*FREQUENCIES), F.lit(False)),
-         "frequency is not daily, weekly, biweekly or monthly"),
+        (kind_in(*MONEY_FIELD) & (kind != "transfer") & F.coalesce(F.abs(money_value) > LARGEST_AMOUNT, F.lit(False)),
+         "amount is too large to be stored"),
     ]
     reason = None
     for cond, text in checks:
@@ -199,7 +205,8 @@ def parse_commands(commands: DataFrame) -> DataFrame:
            .withColumn("reason", reason)
            .withColumn("valid", F.col("reason").isNull())
            .withColumn("target_id", F.when(kind_in(*TARGET_FIELD), target))
-           .withColumn("amount", F.when(kind_in(*MONEY_FIELD), F.round(money_value, 2).try_cast(MONEY)))
+           .withColumn("amount", F.when(kind_in(*MONEY_FIELD), F.round(
+               F.when(kind == "transfer", F.least(money_value, F.lit(LARGEST_AMOUNT))).otherwise(money_value), 2).try_cast(MONEY)))
            .withColumn("memo", F.when(kind_in(*MEMO_KINDS), clean_text(_text("memo"))))
            .withColumn("tag", F.when(kind_in(*TAG_KINDS), clean_text(_text("tag"))))
            .withColumn("memo_set", F.when(kind_in(*MEMO_KINDS), _present("memo")))

@@ -22,7 +22,7 @@ from ledgerloom.sources.tables import (CURATED_MARKER, TABLE_NAMES, check_schema
 def ingest_wallet_tables(spark: SparkSession, raw_dir: str, curated_dir: str) -> DataFrame:
     """Write curated tables under ``curated_dir``; returns the load report."""
     for name in TABLE_NAMES:
-        check_schema(spark.read.parquet(table_path(raw_dir, name)), name)
+        check_schema(spark.read.parquet(table_path(spark, raw_dir, name)), name)
     report = []
     for name in TABLE_NAMES:
         raw = read_table(spark, raw_dir, name)

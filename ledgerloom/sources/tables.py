@@ -10,7 +10,6 @@ fact tables by calendar month so that time-bounded reports prune files.
 from __future__ import annotations
 
 import dataclasses
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,17 +75,15 @@ def is_curated(spark: SparkSession, root: str) -> bool:
     return path_exists(spark, f"{root.rstrip('/')}/{CURATED_MARKER}")
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of a table stored either as ``name.parquet`` or as a folder ``name``."""
     single = f"{root.rstrip('/')}/{name}.parquet"
-    if root.startswith(("/", "file:")) and not os.path.exists(single.removeprefix("file:")):
-        return f"{root.rstrip('/')}/{name}"
-    return single
+    return single if path_exists(spark, single) else f"{root.rstrip('/')}/{name}"
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one table with its declared schema; a mismatching file fails."""
-    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(root, name))
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(spark, root, name))
     return df.select(*schemas.TABLES[name].fieldNames())
 
 

@@ -9,19 +9,19 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
+from ledgerloom.sources.tables import path_exists
 
 
-def stream_path(root: str, name: str) -> str:
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
     """File-stream path of a table: its folder, or a glob matching ``name.parquet``."""
     folder = f"{root.rstrip('/')}/{name}"
-    if root.startswith(("/", "file:")) and os.path.isdir(folder.removeprefix("file:")):
+    if path_exists(spark, folder):
         return folder
     return f"{root.rstrip('/')}/{name}.parque[t]"
 
@@ -30,7 +30,7 @@ def file_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(root, name))
+    return reader.parquet(stream_path(spark, root, name))
 
 
 def run_until_drained(df_writer) -> None:

@@ -38,7 +38,7 @@ def test_running_sum_within_matches_window(spark):
 
 def test_number_rows_is_dense_in_order(spark):
     df = spark.range(0, 5000).select((F.col("id") * 7 + 3).alias("seq"))
-    out = number_rows(df, "seq", 100, "n", rows_per_bucket=600).orderBy("seq").collect()
+    out = number_rows(df, "seq", 100, "n").orderBy("seq").collect()
     assert [r["n"] for r in out] == list(range(101, 5101))
 
 
