@@ -28,7 +28,7 @@ def visible_lines(html: Column) -> Column:
     """The lines that a reader of the page sees: text between block tags, trimmed, without empty ones."""
     text = F.regexp_replace(F.coalesce(html, F.lit("")), HIDDEN, " ")
     text = F.regexp_replace(F.regexp_replace(text, BLOCK_TAG, "\n"), r"<[^>]*>", "")
-    return F.filter(F.transform(F.split(text, r"[\r\n]+"), F.trim), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
 
 
 def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 10) -> DataFrame:
