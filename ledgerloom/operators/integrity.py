@@ -1,17 +1,20 @@
 """Data-quality report of the wallet tables against the source schema's rules.
 
-Rules are data: each is a table, a rule name and a Spark SQL predicate (or a
-reference / uniqueness spec), so the report is one ``unionByName`` of cheap
-filters, anti joins and group-bys. Every offending row is reported by its
-first column; exact copies of a row are not duplicate-id violations.
+Rules are data. All that a row can break by itself, and ids shared by rows that
+differ, come from one pass over each table; all references are looked up in one
+anti join, and all keys that must be unique in one group-by. Every offending row
+is reported by its first column; exact copies of a row are not duplicate-id
+violations.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions.text import tag_key
+from ledgerloom.functions.text import tag_key, utf16_length
 from ledgerloom.schemas import TABLES, key_column
 from ledgerloom.sources.tables import Wallet
 
@@ -84,59 +87,67 @@ WIDTHS = (
 )
 
 
-def _report(df: DataFrame, table: str, rule: str) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(rule).alias("constraint_name"),
-                     F.col(key_column(table)).cast("bigint").alias("key_value"))
-
-
-def constraint_report(wallet: Wallet) -> DataFrame:
-    """(table_name, constraint_name, key_value) of every violating row, once each."""
-    parts: list[DataFrame] = []
-    for name in WALLET_TABLES:
-        df = wallet.table(name)
-        key = key_column(name)
-        cols = [c for c in df.columns]
-        whole = F.struct(*cols)
-        differing = (df.groupBy(key).agg(F.min(whole).alias("_lo"), F.max(whole).alias("_hi"))
-                     .filter(F.col("_lo") != F.col("_hi")))
-        parts.append(_report(differing, name, "duplicate_id"))
-        required = [c for c in cols if c not in NULLABLE.get(name, ())]
-        parts.append(_report(df.filter(F.greatest(*[F.col(c).isNull() for c in required])), name, "not_null"))
-    for table, column, ref_table, ref_column in REFERENCES:
-        src = wallet.table(table).filter(F.col(column).isNotNull())
-        ref = wallet.table(ref_table).select(F.col(ref_column).alias(column)).distinct()
-        parts.append(_report(src.join(ref, column, "left_anti"), table, "missing_ref"))
-    for table, predicate in CHECKS:
-        parts.append(_report(wallet.table(table).filter(F.expr(predicate)), table, "check"))
-    for table, column, width in WIDTHS:
-        too_long = F.octet_length(F.encode(F.col(column), "UTF-16LE")) > 2 * width
-        parts.append(_report(wallet.table(table).filter(too_long), table, "too_long"))
-    parts.extend(_unique_groups(wallet))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
-
-
-def _unique_groups(wallet: Wallet) -> list[DataFrame]:
+def _broken_rules(name: str, columns: list[str]) -> dict[str, Column]:
+    """What a row of table ``name`` can break without a look at other rows."""
+    rules = {"not_null": [F.col(c).isNull() for c in columns if c not in NULLABLE.get(name, ())],
+             "check": [F.expr(predicate) for table, predicate in CHECKS if table == name],
+             "too_long": [utf16_length(column) > width for table, column, width in WIDTHS if table == name]}
+    return {rule: F.coalesce(F.greatest(*tests, F.lit(False)), F.lit(False)) for rule, tests in rules.items() if tests}
+
+
+def _own_violations(df: DataFrame, name: str) -> DataFrame:
+    """Rows breaking rules of their own and ids of rows that differ, in one pass over the table."""
+    rules = _broken_rules(name, df.columns)
+    # The hash skips NULLs, so it also covers where they are.
+    content = F.xxhash64(*df.columns, *[F.col(c).isNull() for c in df.columns])
+    per_id = (df.select(F.col(key_column(name)).cast("bigint").alias("key_value"), content.alias("_content"),
+                        *[broken.alias(rule) for rule, broken in rules.items()])
+              .groupBy("key_value")
+              .agg(F.min("_content").alias("_lo"), F.max("_content").alias("_hi"),
+                   *[F.bool_or(rule).alias(rule) for rule in rules]))
+    found = F.array_compact(F.array(F.when(F.col("_lo") != F.col("_hi"), F.lit("duplicate_id")),
+                                    *[F.when(F.col(rule), F.lit(rule)) for rule in rules]))
+    return per_id.select(F.lit(name).alias("table_name"), F.explode(found).alias("constraint_name"), "key_value")
+
+
+def _missing_references(wallet: Wallet) -> DataFrame:
+    """Rows with an id that its table lacks; all references are looked up in one anti join."""
+    asked = []
+    for name in dict.fromkeys(table for table, *_ in REFERENCES):
+        ids = F.array(*[F.struct(F.lit(target).alias("target"), F.col(column).cast("bigint").alias("id"))
+                        for table, column, target, _ in REFERENCES if table == name])
+        asked.append(wallet.table(name).select(F.lit(name).alias("table_name"), F.lit("missing_ref").alias("constraint_name"),
+                                               F.col(key_column(name)).cast("bigint").alias("key_value"), F.inline(ids))
+                     .filter("id is not null"))
+    known = [wallet.table(target).select(F.lit(target).alias("target"), F.col(column).cast("bigint").alias("id"))
+             for target, column in dict.fromkeys((target, column) for *_, target, column in REFERENCES)]
+    return (reduce(DataFrame.unionByName, asked)
+            .join(reduce(DataFrame.unionByName, known), ["target", "id"], "left_anti").drop("target", "id"))
+
+
+def _repeated_keys(wallet: Wallet) -> DataFrame:
+    """Every row of a group that shares a key which only one row may have."""
     specs = (
         ("users", [F.col("email")]),
         ("accounts", [F.col("user_id")]),
         ("participants", [F.col("split_bill_id"), F.col("user_id")]),
         ("budgets", [F.col("user_id"), F.coalesce(tag_key("tag"), F.lit("\u0000null"))]),
     )
-    out = []
-    for table, keys in specs:
-        df = wallet.table(table)
-        key = key_column(table)
-        named = df.select(key, *[k.alias(f"_k{i}") for i, k in enumerate(keys)]).distinct()
-        key_cols = [f"_k{i}" for i in range(len(keys))]
-        repeated = (named.groupBy(*key_cols).agg(F.countDistinct(key).alias("_n")).filter(F.col("_n") > 1)
-                    .drop("_n"))
-        for c in key_cols:
-            named = named.filter(F.col(c).isNotNull())
-        out.append(_report(named.join(repeated, key_cols, "left_semi"), table, "unique"))
-    return out
+    rows = reduce(DataFrame.unionByName, [
+        wallet.table(name).select(F.lit(name).alias("table_name"), F.lit("unique").alias("constraint_name"),
+                                  F.col(key_column(name)).cast("bigint").alias("key_value"),
+                                  F.array(*[k.cast("string") for k in keys]).alias("shared"))
+        for name, keys in specs]).filter(~F.exists("shared", lambda k: k.isNull()))
+    repeated = (rows.groupBy("table_name", "shared").agg(F.min("key_value").alias("_lo"), F.max("key_value").alias("_hi"))
+                .filter("_lo != _hi"))
+    return rows.join(repeated, ["table_name", "shared"], "left_semi").drop("shared")
+
+
+def constraint_report(wallet: Wallet) -> DataFrame:
+    """(table_name, constraint_name, key_value) of every violating row, once each."""
+    own = [_own_violations(wallet.table(name), name) for name in WALLET_TABLES]
+    others = reduce(DataFrame.unionByName, [_missing_references(wallet), _repeated_keys(wallet)])
+    return reduce(DataFrame.unionByName, own).unionByName(others.distinct())
 
 
 def _sql_utf16_length(col: str) -> str:
