@@ -137,9 +137,9 @@ def rank_within(df: DataFrame, key: str, order: Sequence[Column], rank_col: str
     """
     placed = global_positions(df, [F.col(key), *order], "_gpos")
     starts = placed.groupBy(key).agg(F.min("_gpos").alias("_start"), *extra_aggs)
-    return (placed.join(starts, key)
+    return (placed.join(starts.withColumnRenamed(key, "_key"), F.col(key).eqNullSafe(F.col("_key")))
             .withColumn(rank_col, (F.col("_gpos") - F.col("_start") + 1).cast("int"))
-            .drop("_gpos", "_start"))
+            .drop("_gpos", "_start", "_key"))
 
 
 def _partition_cumsum(value: str, out: str):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.dates import next_run_after
 from ledgerloom.functions.money import sum_money
 from ledgerloom.functions.timeutil import as_date, date_lit
+from ledgerloom.operators.common import rank_within
 from ledgerloom.sources.tables import Wallet
 
 STEP_DAYS = {"daily": 1, "weekly": 7, "biweekly": 14}
@@ -18,12 +19,10 @@ def recurring_list(wallet: Wallet) -> DataFrame:
     recipients = wallet.users.select(F.col("user_id").alias("recipient_user_id"),
                                      F.col("full_name").alias("recipient_name"),
                                      F.col("email").alias("recipient_email"))
-    per_sender = Window.partitionBy("user_id")
-    w = Window.partitionBy("user_id").orderBy(F.col("is_active").desc_nulls_last(), "next_run_date", "recurring_id")
-    return (wallet.recurring.withColumnRenamed("sender_user_id", "user_id")
-            .join(recipients, "recipient_user_id", "left")
-            .withColumn("rank", F.row_number().over(w).cast("int"))
-            .withColumn("active_count", F.count_if(F.col("is_active")).over(per_sender))
+    order = [F.col("is_active").desc_nulls_last(), F.col("next_run_date"), F.col("recurring_id")]
+    ranked = rank_within(wallet.recurring.withColumnRenamed("sender_user_id", "user_id"), "user_id", order,
+                         extra_aggs=[F.count_if(F.col("is_active")).alias("active_count")])
+    return (ranked.join(recipients, "recipient_user_id", "left")
             .select("user_id", "recurring_id", "rank", "recipient_user_id", "recipient_name", "recipient_email",
                     "amount", "memo", "tag", "frequency", "next_run_date", "last_run_date", "is_active",
                     "active_count"))

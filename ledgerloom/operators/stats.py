@@ -19,6 +19,7 @@ from ledgerloom.functions.money import sum_money
 from ledgerloom.functions.text import tag_key
 from ledgerloom.functions.timeutil import ts_lit
 from ledgerloom.operators.common import RECEIVED, SENT, legs, rank_within, users_with_zero
+from ledgerloom.session import checkpointed
 from ledgerloom.sources.tables import Wallet
 
 UNCATEGORIZED = "Uncategorized"
@@ -238,9 +239,10 @@ FROM t GROUP BY 1
 
 def top_recipients(wallet: Wallet, k: int = 100) -> DataFrame:
     """The k users receiving the most money, with their share of all value."""
-    grand_total = wallet.transfers.agg(F.sum("amount")).first()[0]
     per = (wallet.transfers.groupBy(F.col("recipient_user_id").alias("user_id"))
-           .agg(sum_money("amount").alias("received"), F.count(F.lit(1)).alias("transfer_count")))
+           .agg(sum_money("amount").alias("received"), F.count(F.lit(1)).alias("transfer_count"))
+           .transform(checkpointed))
+    grand_total = per.agg(F.sum("received")).first()[0]
     order = [F.col("received").desc(), F.col("user_id").asc()]
     top = per.orderBy(*order).limit(k)
     names = wallet.users.select("user_id", "full_name")
