@@ -6,7 +6,7 @@
   and lower-cased first, so case and surrounding blanks cannot change a
   suggestion.
 * ``spend_forecast`` projects next month's outgoing spending per user from
-  the median of recent monthly totals, lists the recurring payments scheduled
+  the median of their monthly totals, lists the recurring payments scheduled
   in that month and compares the forecast with the overall budget.
 * ``unusual_transfer_scores`` scores each transfer against its sender's own
   habits: a robust z-score of the log amount (median and median absolute
@@ -22,11 +22,12 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import sum_money
 from ledgerloom.functions.text import tag_key
+from ledgerloom.functions.timeutil import date_lit, ts_lit
 from ledgerloom.operators import recurring as recurring_views
 from ledgerloom.sources.tables import Wallet
 from ledgerloom.session import checkpointed
@@ -72,56 +73,54 @@ def tag_suggestion(wallet: Wallet, model_dir: str | None = None) -> tuple[DataFr
     return out.drop("label_tag"), float(accuracy), model
 
 
-def spend_forecast(wallet: Wallet, month: str = "2025-01-01", history_months: int = 6,
-                   alpha: float = 0.5) -> DataFrame:
+def spend_forecast(wallet: Wallet, month: str = "2025-01-01", alpha: float = 0.5) -> DataFrame:
     """Next-month outgoing spending per user.
 
+    A user's history starts with their first month of spending; later months
+    without any count as 0.
+
     Columns: user_id, month, months_with_spend, last_month_spent, average_spent,
-    weighted_average (EWMA of the last ``history_months`` months, empty months
-    counting as 0), history_forecast (their median, which is robust to the
-    rare very large transfer and minimises absolute error), scheduled_recurring
-    (runs due in the month, shown beside the forecast: past recurring payments
-    are already part of the history, and adding them again lowered back-test
-    accuracy), forecast, overall_limit and forecast_percent_of_limit.
+    weighted_average (the share ``alpha`` for the last month, then ``alpha`` of the
+    rest for the month before it, and so on), history_forecast (the median month,
+    which is robust to the rare very large transfer and minimises absolute
+    error), scheduled_recurring (runs due in the month, shown beside the
+    forecast: past recurring payments are already part of the history, and
+    adding them again lowered back-test accuracy), forecast, overall_limit and
+    forecast_percent_of_limit.
     """
     target = dt.date.fromisoformat(month).replace(day=1)
-    months = []
-    y, m = target.year, target.month
-    for _ in range(history_months):
-        m -= 1
-        if m == 0:
-            y, m = y - 1, 12
-        months.append(dt.date(y, m, 1))
-    months.reverse()
-    start, end = months[0], target
-    monthly = (wallet.transfers
-               .filter((F.col("created_at") >= F.lit(start.isoformat()).cast("timestamp_ntz"))
-                       & (F.col("created_at") < F.lit(end.isoformat()).cast("timestamp_ntz")))
+    monthly = (wallet.transfers.filter(F.col("created_at") < ts_lit(target))
                .groupBy(F.col("sender_user_id").alias("user_id"),
                         F.trunc(F.col("created_at").cast("date"), "month").alias("m"))
-               .agg(sum_money("amount").alias("spent")))
-    grid = wallet.users.select("user_id").withColumn(
-        "m", F.explode(F.array(*[F.lit(d.isoformat()).cast("date") for d in months])))
-    weights = {d: alpha * (1 - alpha) ** (len(months) - 1 - i) for i, d in enumerate(months)}
-    norm = sum(weights.values())
-    weight = F.create_map(*[x for d, w in weights.items() for x in (F.lit(d.isoformat()).cast("date"),
-                                                                      F.lit(w / norm))])
-    hist = (grid.join(monthly, ["user_id", "m"], "left")
-            .withColumn("spent", F.coalesce("spent", F.lit(0)).cast("decimal(18,2)"))
-            .groupBy("user_id")
-            .agg(F.count_if(F.col("spent") > 0).alias("months_with_spend"),
-                 F.max_by("spent", "m").alias("last_month_spent"),
-                 F.avg("spent").cast("decimal(18,2)").alias("average_spent"),
-                 F.median("spent").alias("_median"),
-                 F.sum(F.col("spent").cast("double") * weight[F.col("m")]).alias("_ewma")))
+               .agg(sum_money("amount").alias("spent"))
+               .withColumn("age", F.months_between(date_lit(target), "m").cast("int")))
+    per_user = (monthly.groupBy("user_id")
+                .agg(F.count_if(F.col("spent") > 0).alias("months_with_spend"), F.max("age").alias("_n"),
+                     F.sum(F.when(F.col("age") == 1, F.col("spent"))).alias("last_month_spent"),
+                     F.sum("spent").alias("_sum"),
+                     F.sum(F.col("spent").cast("double") * F.pow(F.lit(1 - alpha), F.col("age") - 1)).alias("_weighted"),
+                     # One number per month, however many transfers a user made.
+                     F.sort_array(F.collect_list("spent")).alias("_months")))
+    empty = F.col("_n") - F.size("_months")
+
+    def month_at(place) -> Column:
+        return F.coalesce(F.get("_months", F.floor(place).cast("int") - empty), F.lit(0)).cast("decimal(18,2)")
+
+    def money(value) -> Column:
+        return F.round(F.coalesce(value, F.lit(0)), 2).cast("decimal(18,2)")
+
+    hist = (wallet.users.select("user_id").join(per_user, "user_id", "left")
+            .select("user_id", F.coalesce("months_with_spend", F.lit(0)).cast("bigint").alias("months_with_spend"),
+                    money(F.col("last_month_spent")).alias("last_month_spent"),
+                    money(F.col("_sum") / F.col("_n")).alias("average_spent"),
+                    money(F.col("_weighted") * alpha / (1 - F.pow(F.lit(1 - alpha), F.col("_n")))).alias("weighted_average"),
+                    money((month_at((F.col("_n") - 1) / 2) + month_at(F.col("_n") / 2)) / 2).alias("history_forecast")))
     month_end = (dt.date(target.year + (target.month == 12), target.month % 12 + 1, 1) - dt.timedelta(days=1))
     runs = recurring_views.recurring_forecast(wallet, target, month_end)
     scheduled = runs.groupBy(F.col("sender_user_id").alias("user_id")).agg(sum_money("amount").alias("scheduled"))
     limits = (wallet.budgets.filter(F.col("tag").isNull()).groupBy("user_id")
               .agg(F.min("monthly_limit").alias("overall_limit")))
     out = (hist.join(scheduled, "user_id", "left").join(limits, "user_id", "left")
-           .withColumn("weighted_average", F.round(F.col("_ewma"), 2).cast("decimal(18,2)"))
-           .withColumn("history_forecast", F.round(F.col("_median"), 2).cast("decimal(18,2)"))
            .withColumn("scheduled_recurring", F.coalesce("scheduled", F.lit(0)).cast("decimal(18,2)"))
            .withColumn("forecast", F.col("history_forecast"))
            .withColumn("forecast_percent_of_limit",
@@ -142,17 +141,21 @@ def unusual_transfer_scores(wallet: Wallet) -> DataFrame:
     """
     t = wallet.transfers.withColumn("_log", F.log10(F.col("amount").cast("double") + 1.0)) \
         .withColumn("_hour", F.hour("created_at"))
-    med = t.groupBy("sender_user_id").agg(F.percentile_approx("_log", 0.5, 1000).alias("_med"),
-                                          F.count(F.lit(1)).alias("_n"))
+    med = (t.groupBy("sender_user_id").agg(F.percentile_approx("_log", 0.5, 1000).alias("_med"), F.count(F.lit(1)).alias("_n"))
+           .transform(checkpointed))
     dev = (t.join(med, "sender_user_id")
            .groupBy("sender_user_id").agg(F.percentile_approx(F.abs(F.col("_log") - F.col("_med")), 0.5, 1000)
                                           .alias("_mad")))
+    hours = (t.groupBy("sender_user_id", "_hour").agg(F.count(F.lit(1)).alias("_hour_n")).groupBy("sender_user_id")
+             .agg(F.map_from_entries(F.collect_list(F.struct("_hour", "_hour_n"))).alias("_hours")))
+    # All habits of a sender in one row: transfers meet them in a single join, which
+    # Spark can split for a busy sender because the next join shuffles again.
+    habits = med.join(dev, "sender_user_id").join(hours, "sender_user_id").transform(checkpointed)
     pair = t.groupBy("sender_user_id", "recipient_user_id").agg(F.count(F.lit(1)).alias("_pair_n"),
                                                                 F.min(F.struct("created_at", "transfer_id"))
                                                                 .alias("_first"))
-    hour = t.groupBy("sender_user_id", "_hour").agg(F.count(F.lit(1)).alias("_hour_n"))
-    scored = (t.join(med, "sender_user_id").join(dev, "sender_user_id")
-              .join(pair, ["sender_user_id", "recipient_user_id"]).join(hour, ["sender_user_id", "_hour"])
+    scored = (t.join(habits, "sender_user_id").join(pair, ["sender_user_id", "recipient_user_id"])
+              .withColumn("_hour_n", F.col("_hours")[F.col("_hour")])
               .withColumn("amount_z", F.when(F.col("_n") >= 3,
                                              (F.col("_log") - F.col("_med")) / (1.4826 * F.greatest(F.col("_mad"),
                                                                                                       F.lit(0.05))))
