@@ -9,6 +9,7 @@ user is built in one task from rows that were shuffled by user once.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +30,15 @@ def _or_empty(col: str, template: DataFrame) -> Column:
     return F.coalesce(F.col(col), F.array().cast(template.schema[col].dataType))
 
 
-def dashboards(wallet: Wallet, n: int = 10) -> DataFrame:
-    """user_id, profile, history, audits and requests of every user with an account."""
-    profile = users.user_profiles(wallet)
+def dashboards(wallet: Wallet, n: int = 10, user_ids: Sequence[int] | None = None) -> DataFrame:
+    """user_id, profile, history, audits and requests of every user with an account.
+
+    With ``user_ids``, of these users only, and with ``contacts``: every other user by name.
+    """
+    whole = wallet
+    if user_ids is not None:
+        wallet = wallet.of_users([int(u) for u in user_ids])
+    profile = users.user_profiles(wallet, user_ids)
     history = _nested(ledger.recent_transfers(wallet, n), "history")
     audits = _nested(ledger.recent_audit(wallet, n).drop("account_id"), "audits")
     feed = requests.request_feed(wallet).select(
@@ -41,8 +48,12 @@ def dashboards(wallet: Wallet, n: int = 10) -> DataFrame:
     docs = (profile.select("user_id", F.struct("full_name", "email", "account_id", "balance", "currency_code",
                                                "created_at").alias("profile"))
             .join(history, "user_id", "left").join(audits, "user_id", "left").join(reqs, "user_id", "left"))
-    return docs.select("user_id", "profile", _or_empty("history", docs).alias("history"),
-                       _or_empty("audits", docs).alias("audits"), _or_empty("requests", docs).alias("requests"))
+    lists = ["history", "audits", "requests"]
+    if user_ids is not None:
+        contacts = users.contacts_for_viewers(whole, user_ids).select(
+            F.col("viewer_id").alias("user_id"), "rank", "contact_user_id", "full_name", "email", "balance")
+        docs, lists = docs.join(_nested(contacts, "contacts"), "user_id", "left"), [*lists, "contacts"]
+    return docs.select("user_id", "profile", *[_or_empty(c, docs).alias(c) for c in lists])
 
 
 def initials(name: Column) -> Column:

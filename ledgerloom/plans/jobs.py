@@ -7,7 +7,10 @@ others to rerun a report for another period.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import budgets, ledger, notifications, recurring, requests, split_bills, stats, users
 from ledgerloom.operators import (budget_commands, notification_commands, recurring_commands, request_commands,
@@ -31,6 +34,12 @@ def load(spark: SparkSession, tables_dir: str) -> Wallet:
     return read_wallet(spark, tables_dir, deduplicate=not is_curated(spark, tables_dir))
 
 
+def for_users(view: Callable[..., DataFrame], wallet: Wallet, user_ids: Sequence[int], **parameters) -> DataFrame:
+    """The rows that a per-user ``view`` has for some users, reading only their part of the fact tables."""
+    ids = [int(u) for u in user_ids]
+    return view(wallet.of_users(ids), **parameters).filter(F.col("user_id").isin(ids))
+
+
 # ---------------------------------------------------------------- statistics
 
 def flow_summary(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
@@ -364,12 +373,17 @@ def command_mix_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- documents, lines
 
-def export_dashboards(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = 10) -> DataFrame:
-    """One JSON document per user, written to a folder; returns the documents."""
-    docs = dashboards.dashboards(load(spark, tables_dir), n)
+def export_dashboards(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n: int = 10,
+                      user_ids=None) -> DataFrame:
+    """One JSON document per user, written to a folder; returns the written documents.
+
+    ``user_ids`` limits the export to some users and adds their contacts.
+    """
+    docs = dashboards.dashboards(load(spark, tables_dir), n, user_ids)
     target = out_dir or new_output_dir(spark, "export_dashboards")
-    docs.write.mode("overwrite").json(f"{target}/dashboards")
-    return docs
+    microseconds = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    docs.write.mode("overwrite").options(**microseconds).json(f"{target}/dashboards")
+    return spark.read.schema(docs.schema).options(mode="FAILFAST", **microseconds).json(f"{target}/dashboards")
 
 
 def render_statements(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:

@@ -3,15 +3,17 @@
 ``read_wallet`` reads every table with its declared schema (no inference) into a
 ``Wallet``. ``Wallet.deduplicated`` keeps one row per id of the two fact tables
 that are delivered at least once, so every report counts a transfer or an audit
-row once. ``write_wallet`` writes a wallet to a new folder, partitioning the
-fact tables by calendar month so that time-bounded reports prune files.
+row once. ``write_wallet`` writes a wallet to a new folder, the fact tables in
+folders per calendar month whose files each cover a short stretch of time, so
+that time-bounded reports skip most of them by their statistics.
 """
 
 from __future__ import annotations
 
 import dataclasses
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
@@ -55,6 +57,24 @@ class Wallet:
             audit_logs=self.audit_logs.dropDuplicates(["audit_id", "action_date"]),
         )
 
+    def of_users(self, user_ids: list[int]) -> "Wallet":
+        """Keep only the facts that concern some users: their transfers, balance
+        changes, budgets, notifications, schedules and requests.
+
+        The filters reach the scans. People, accounts and split bills stay whole,
+        because names and counts of other parties are looked up in them.
+        """
+        def either(df: DataFrame, *parties: str) -> DataFrame:
+            return df.filter(reduce(Column.__or__, [F.col(p).isin(user_ids) for p in parties]))
+
+        accounts = [r[0] for r in either(self.accounts, "user_id").select("account_id").collect()]
+        return self.replace(
+            transfers=either(self.transfers, "sender_user_id", "recipient_user_id"),
+            audit_logs=self.audit_logs.filter(F.col("account_id").isin(accounts)),
+            budgets=either(self.budgets, "user_id"), notifications=either(self.notifications, "user_id"),
+            recurring=either(self.recurring, "sender_user_id", "recipient_user_id"),
+            requests=either(self.requests, "requester_user_id", "payer_user_id"))
+
     @property
     def spark(self) -> SparkSession:
         return self.users.sparkSession
