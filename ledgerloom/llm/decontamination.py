@@ -151,5 +151,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6) ->
 def without_leaks(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     """``docs`` without the documents named in ``leaks``."""
     named = leaks.select(F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("text_hash").alias("_text")).distinct()
-    return docs.join(named, (F.coalesce(docs["doc_id"], F.lit(0)) == F.col("_id")) & (F.xxhash64(docs["text"]) == F.col("_text")),
+    return docs.join(named, (F.coalesce(docs["doc_id"], F.lit(0)) == named["_id"]) & (F.xxhash64(docs["text"]) == named["_text"]),
                      "left_anti")

@@ -71,23 +71,27 @@ def mix_sources(docs: DataFrame, entropy: float | None = None, max_repeats: floa
     Adds ``pass`` (from 0) and ``token_offset``, where the document begins among
     the tokens of its source. See ``source_budgets`` for the parameters.
     """
-    own = [c for c in docs.columns if c not in ("pass", "token_offset", "tokens", "block", "key", "start")]
-    rows = docs.select(*own).withColumns({
-        "key": F.coalesce("source", F.lit("")),
-        "tokens": F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"\S+")) + 1})
+    docs = docs.drop("pass", "token_offset")
+    # Numbered names cannot clash with the ones used here.
+    names = {c: f"own_{i}" for i, c in enumerate(docs.columns)}
+    doc_id, text = names["doc_id"], names["text"]
+    rows = docs.toDF(*names.values()).withColumns({
+        "key": F.coalesce(names["source"], F.lit("")),
+        "tokens": F.regexp_count(F.coalesce(text, F.lit("")), F.lit(r"\S+")) + 1})
     plan = saved(source_budgets(rows.select(F.col("key").alias("source"), "tokens"), entropy, max_repeats, budget), "mixture")
     plan = plan.select(F.col("source").alias("key"), F.col("tokens").alias("all_tokens"), F.col("budget").alias("token_budget"),
                        F.ceil(F.col("n_docs") / BLOCK_ROWS).alias("blocks"))
     # A budget that equals whole passes may exceed them by a rounding error.
     passes = F.sequence(F.lit(0), F.greatest(F.lit(1), F.ceil(F.col("token_budget") / F.col("all_tokens") - 1e-9)).cast("int") - 1)
     used = (rows.join(plan, "key").withColumn("pass", F.explode(passes))
-            .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), "blocks")))
+            .withColumn("block", F.pmod(F.xxhash64(F.lit(seed), doc_id, text), "blocks")))
     order = F.xxhash64(F.lit(seed), "pass", "block")
     blocks = (used.groupBy("key", "pass", "block").agg(F.sum("tokens").alias("n"))
               .withColumn("start", F.sum("n").over(Window.partitionBy("key", "pass").orderBy(order, "block")) - F.col("n")))
-    inside = Window.partitionBy("key", "pass", "block").orderBy(F.xxhash64(F.lit(seed), "pass", "doc_id", "text")).rowsBetween(
+    inside = Window.partitionBy("key", "pass", "block").orderBy(F.xxhash64(F.lit(seed), "pass", doc_id, text)).rowsBetween(
         Window.unboundedPreceding, -1)
     offset = F.col("pass") * F.col("all_tokens") + F.col("start") + F.col("before")
     return (used.withColumn("before", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
             .join(blocks.drop("n"), ["key", "pass", "block"]).withColumn("token_offset", offset)
-            .filter(F.col("token_offset") < F.col("token_budget")).select(*own, "pass", "token_offset"))
+            .filter(F.col("token_offset") < F.col("token_budget"))
+            .select(*[F.col(name).alias(c) for c, name in names.items()], "pass", "token_offset"))

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.llm.components import connected_components
-from ledgerloom.llm.storage import saved
+from ledgerloom.llm.storage import saved, unused_name
 from ledgerloom.llm.text import BASE, chunks, hashed_words, mix, shingles, sorted_runs
 
 BINS = 120
@@ -209,13 +209,14 @@ def without_duplicates(docs: DataFrame) -> DataFrame:
     The one with the smallest ``doc_id`` is kept (a null id comes first, and among
     rows that repeat an id a hash of the text decides).
     """
+    own_id, own_text = unused_name(docs, "_id"), unused_name(docs, "_text")
     groups = saved(near_duplicates(docs), "duplicate-groups")
     key = F.struct(F.col("doc_id").isNotNull().alias("named"), F.coalesce("doc_id", F.lit(0)).alias("id"), "text_hash")
     # Groups without any id are told apart by their text.
     group = [F.col("component_id"), F.when(F.col("component_id").isNull(), F.col("text_hash"))]
     stay = (groups.filter("n_shingles > 0").groupBy(*group).agg(F.min(key).alias("k"))
-            .select(F.col("k.id").alias("_id"), F.col("k.text_hash").alias("_text")))
-    rows = docs.withColumns({"_id": F.coalesce("doc_id", F.lit(0)).cast("bigint"), "_text": F.xxhash64("text")})
+            .select(F.col("k.id").alias(own_id), F.col("k.text_hash").alias(own_text)))
+    rows = docs.withColumns({own_id: F.coalesce("doc_id", F.lit(0)).cast("bigint"), own_text: F.xxhash64("text")})
     worded = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
-    once = rows.filter(worded).join(stay, ["_id", "_text"]).dropDuplicates(["_id", "_text"])
+    once = rows.filter(worded).join(stay, [own_id, own_text]).dropDuplicates([own_id, own_text])
     return once.select(*docs.columns).unionByName(rows.filter(~worded).select(*docs.columns))

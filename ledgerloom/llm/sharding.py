@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.storage import saved
+from ledgerloom.llm.storage import saved, unused_name
 from ledgerloom.llm.text import sorted_runs
 
 BUCKET_BYTES = 32 << 20
@@ -41,7 +41,8 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     Adds ``shard``, ``bucket`` and ``slot``, the row's place in its shard,
     gapless from 0.
     """
-    docs = docs.drop("shard", "bucket", "slot", "place")
+    docs = docs.drop("shard", "bucket", "slot")
+    place, start = unused_name(docs, "place"), unused_name(docs, "start")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = max(1, math.ceil(size / shards / BUCKET_BYTES))
     scattered = docs.withColumns({
@@ -53,14 +54,13 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
             rng = np.random.default_rng([seed, table.column("shard")[0].as_py(), table.column("bucket")[0].as_py()])
             order = np.arange(table.num_rows)
             rng.shuffle(order)
-            yield from (table.take(pa.array(order)).append_column("place", pa.array(np.arange(table.num_rows)))
+            yield from (table.take(pa.array(order)).append_column(place, pa.array(np.arange(table.num_rows)))
                         .combine_chunks().to_batches(max_chunksize=10_000))
 
     columns = ", ".join(f"`{c}` {t}" for c, t in scattered.dtypes)
     written = saved(scattered.repartition("shard", "bucket").sortWithinPartitions("shard", "bucket", "doc_id", "text")
-                    .mapInArrow(run, f"{columns}, place bigint"), "shards")
-    starts = (written.groupBy("shard", "bucket").count()
-              .select("shard", "bucket", (F.sum("count").over(Window.partitionBy("shard").orderBy("bucket"))
-                                          - F.col("count")).alias("start")))
+                    .mapInArrow(run, f"{columns}, `{place}` bigint"), "shards")
+    starts = (written.groupBy("shard", "bucket").agg(F.count("*").alias("n"))
+              .select("shard", "bucket", (F.sum("n").over(Window.partitionBy("shard").orderBy("bucket")) - F.col("n")).alias(start)))
     return (written.join(F.broadcast(starts) if shards * buckets <= 100_000 else starts, ["shard", "bucket"])
-            .withColumn("slot", F.col("start") + F.col("place")).drop("start", "place"))
+            .withColumn("slot", F.col(start) + F.col(place)).drop(start, place))

@@ -35,3 +35,11 @@ def open_file(uri: str):
     """An existing binary file, open for random reads."""
     system, path = fs.FileSystem.from_uri(uri)
     return system.open_input_file(path)
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
