@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import sum_money
@@ -395,3 +395,52 @@ SELECT ac.account_id, ac.user_id,
        CAST(coalesce(l.n, 0) AS BIGINT) AS changes_before, ac.balance AS current_balance
 FROM accounts ac LEFT JOIN l ON l.account_id = ac.account_id LEFT JOIN n ON n.account_id = ac.account_id
 """
+
+
+def balance_change_causes(wallet: Wallet, seconds: int = 5) -> DataFrame:
+    """Each audit row with the transfer that caused it, told by user, amount and time.
+
+    A transfer can explain a balance change of one of its parties by its amount
+    within ``seconds`` (30 at most). ``cause`` is 'found' if one transfer can, 'ambiguous' if
+    several can, 'none' otherwise. Both sides meet by user, amount and minute, so
+    a busy account is spread over many tasks.
+    """
+    def minute(at: Column) -> Column:
+        return F.date_format(at, "yyyy-MM-dd HH:mm")
+
+    reach = F.expr(f"INTERVAL {int(seconds)} SECOND")
+    holders = wallet.accounts.select("account_id", F.col("user_id").alias("_user"))
+    changes = wallet.audit_logs.select("audit_id", "account_id", "delta", "action_date").join(holders, "account_id", "left")
+    sought = (changes.filter(F.col("_user").isNotNull())
+              .withColumn("_minute", F.explode(F.array_distinct(F.array(minute(F.col("action_date") - reach),
+                                                                        minute(F.col("action_date") + reach))))))
+    moves = legs(wallet.transfers).select(
+        "transfer_id", "counterparty_user_id", F.col("user_id").alias("_user"), "delta",
+        "created_at", minute(F.col("created_at")).alias("_minute"))
+    found = (sought.join(moves, ["_user", "delta", "_minute"])
+             .filter(F.col("created_at").between(F.col("action_date") - reach, F.col("action_date") + reach))
+             .groupBy("audit_id").agg(F.count(F.lit(1)).alias("_n"), F.min("transfer_id").alias("_transfer"),
+                                      F.min("counterparty_user_id").alias("_other")))
+    candidates = F.coalesce("_n", F.lit(0))
+    return changes.join(found, "audit_id", "left").select(
+        "audit_id", "account_id", "delta", candidates.alias("candidates"),
+        F.when(candidates == 1, "found").when(candidates > 1, "ambiguous").otherwise("none").alias("cause"),
+        F.when(candidates == 1, F.col("_transfer")).alias("transfer_id"),
+        F.when(candidates == 1, F.col("_other")).alias("counterparty_user_id"))
+
+
+BALANCE_CHANGE_CAUSES_SQL = """
+WITH t AS (SELECT DISTINCT * FROM transfers),
+a AS (SELECT DISTINCT * FROM audit_logs),
+l AS (SELECT transfer_id, sender_user_id AS user_id, recipient_user_id AS other, -amount AS delta, created_at FROM t
+      UNION ALL SELECT transfer_id, recipient_user_id, sender_user_id, amount, created_at FROM t),
+m AS (SELECT a.audit_id, count(*) AS n, min(l.transfer_id) AS transfer_id, min(l.other) AS other
+      FROM a JOIN accounts ac ON ac.account_id = a.account_id
+      JOIN l ON l.user_id = ac.user_id AND l.delta = a.delta
+       AND l.created_at BETWEEN a.action_date - INTERVAL 5 SECOND AND a.action_date + INTERVAL 5 SECOND
+      GROUP BY 1)
+SELECT a.audit_id, a.account_id, a.delta, coalesce(n, 0) AS candidates,
+       CASE WHEN n = 1 THEN 'found' WHEN n > 1 THEN 'ambiguous' ELSE 'none' END AS cause,
+       CASE WHEN n = 1 THEN m.transfer_id END AS transfer_id, CASE WHEN n = 1 THEN other END AS counterparty_user_id
+FROM a LEFT JOIN m ON m.audit_id = a.audit_id
+"""

@@ -153,14 +153,8 @@ def trailing_stats(wallet: Wallet, as_of, days: Sequence[int] = (7, 30, 90)) ->
     One scan bounded below by the longest period; each leg is exploded into
     the periods it falls in, so all periods aggregate in a single pass.
     """
-    as_of_dt = dt.datetime.fromisoformat(str(as_of))
     periods = sorted(set(int(d) for d in days))
-    starts = {d: as_of_dt - dt.timedelta(days=d) for d in periods}
-    t = wallet.transfers.filter(F.col("created_at") >= ts_lit(starts[periods[-1]]))
-    in_periods = F.filter(F.array(*[F.lit(d) for d in periods]),
-                          lambda d: F.col("created_at") >= _period_start(d, starts))
-    exploded = legs(t).withColumn("days", F.explode(in_periods))
-    per = (exploded.groupBy("user_id", "days")
+    per = (legs(_in_trailing_periods(wallet.transfers, as_of, periods), ["days"]).groupBy("user_id", "days")
            .agg(sum_money(F.when(F.col("direction") == SENT, F.col("amount"))).alias("total_sent"),
                 sum_money(F.when(F.col("direction") == RECEIVED, F.col("amount"))).alias("total_received")))
     grid = wallet.users.select("user_id", F.explode(F.array(*[F.lit(d) for d in periods])).alias("days"))
@@ -171,6 +165,15 @@ def trailing_stats(wallet: Wallet, as_of, days: Sequence[int] = (7, 30, 90)) ->
             .select("user_id", F.col("days").cast("int"), "total_sent", "total_received", "net_flow"))
 
 
+def _in_trailing_periods(transfers: DataFrame, as_of, periods: Sequence[int]) -> DataFrame:
+    """Each transfer once per trailing period (``days``) that it falls in."""
+    as_of_dt = dt.datetime.fromisoformat(str(as_of))
+    starts = {d: as_of_dt - dt.timedelta(days=d) for d in periods}
+    inside = F.filter(F.array(*[F.lit(d) for d in periods]), lambda d: F.col("created_at") >= _period_start(d, starts))
+    return (transfers.filter(F.col("created_at") >= ts_lit(starts[max(periods)]))
+            .withColumn("days", F.explode(inside)))
+
+
 def _period_start(d: Column, starts: dict[int, dt.datetime]) -> Column:
     expr = None
     for days, start in starts.items():
@@ -195,6 +198,73 @@ FROM users u CROSS JOIN p LEFT JOIN a ON a.user_id = u.user_id AND a.days = p.da
 """
 
 
+def user_statistics(wallet: Wallet, user_ids: Sequence[int], as_of, days: Sequence[int] = (7, 30, 90)) -> DataFrame:
+    """The statistics screen of some users: one row per user, trailing period, section and rank.
+
+    Sections: ``summary`` (Sent, Received, Net; also for users without transfers),
+    ``spending`` and ``income`` by tag, ``recipients`` by name. Only the users'
+    own transfers are read, once for all sections and periods.
+    """
+    ids, periods = sorted({int(u) for u in user_ids}), sorted({int(d) for d in days})
+    moves = (legs(_in_trailing_periods(wallet.of_users(ids).transfers, as_of, periods), ["days", "tag"])
+             .filter(F.col("user_id").isin(ids)))
+    sums = [sum_money("amount").alias("total"), F.count(F.lit(1)).alias("transfer_count")]
+    sent = F.col("direction") == SENT
+    tags = (moves.groupBy("user_id", "days", "direction", tag_key("tag").alias("_key")).agg(F.min("tag").alias("_tag"), *sums)
+            .select("user_id", "days", F.when(sent, "spending").otherwise("income").alias("section"),
+                    F.coalesce("_tag", F.lit(UNCATEGORIZED)).alias("_tag"), F.col("_key").isNull().alias("_untagged"),
+                    F.lit(None).cast("bigint").alias("_recipient"), "total", "transfer_count")
+            .transform(checkpointed))
+    recipients = (moves.filter(sent).groupBy("user_id", "days", F.col("counterparty_user_id").alias("_recipient")).agg(*sums)
+                  .withColumn("section", F.lit("recipients")))
+    listed = tags.unionByName(recipients, allowMissingColumns=True).withColumn("_list", F.struct("user_id", "days", "section"))
+    ranked = rank_within(listed, "_list", [F.desc("total"), F.asc("_tag"), F.asc("_untagged"), F.asc("_recipient")])
+    names = wallet.users.select(F.col("user_id").alias("_recipient"), "full_name")
+    lists = (ranked.join(names, "_recipient", "left")
+             .select("user_id", "days", "section", "rank", F.coalesce("_tag", "full_name").alias("label"), "total", "transfer_count"))
+
+    def of(section: str, column: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("section") == section, F.col(column))), F.lit(0))
+
+    totals = tags.groupBy("user_id", "days").agg(*[of(s, c).alias(f"{s}_{c}") for s in ("spending", "income")
+                                                   for c in ("total", "transfer_count")])
+    grid = (wallet.spark.range(1).select(F.explode(F.array(*[F.lit(u).cast("bigint") for u in ids])).alias("user_id"))
+            .withColumn("days", F.explode(F.array(*[F.lit(d) for d in periods]))))
+    out, into = (F.coalesce(f"{s}_total", F.lit(0)) for s in ("spending", "income"))
+    n_out, n_in = (F.coalesce(f"{s}_transfer_count", F.lit(0)) for s in ("spending", "income"))
+    lines = [F.struct(F.lit(rank).alias("rank"), F.lit(label).alias("label"), total.cast("decimal(18,2)").alias("total"),
+                      n.cast("bigint").alias("transfer_count"))
+             for rank, label, total, n in ((1, "Sent", out, n_out), (2, "Received", into, n_in), (3, "Net", into - out, n_out + n_in))]
+    summary = (grid.join(totals, ["user_id", "days"], "left")
+               .select("user_id", "days", F.lit("summary").alias("section"), F.inline(F.array(*lines))))
+    return summary.unionByName(lists)
+
+
+USER_STATISTICS_SQL = """
+WITH p AS (SELECT CAST(u AS BIGINT) AS user_id, CAST(d AS INTEGER) AS days
+           FROM unnest([1, 2, 3, 4, 5, 6, 7, 8]) a(u) CROSS JOIN unnest([7, 30, 90]) b(d)),
+t AS (SELECT DISTINCT * FROM transfers),
+l AS (SELECT p.*, t.sender_user_id = p.user_id AS sent, t.recipient_user_id, t.amount, t.tag
+      FROM p JOIN t ON p.user_id IN (t.sender_user_id, t.recipient_user_id)
+       AND t.created_at >= TIMESTAMP '2025-01-01 00:00:00' - to_days(p.days)),
+s AS (SELECT p.user_id, p.days, coalesce(sum(amount) FILTER (sent), 0) AS o, coalesce(sum(amount) FILTER (NOT sent), 0) AS i,
+             count(*) FILTER (sent) AS no, count(*) FILTER (NOT sent) AS ni
+      FROM p LEFT JOIN l ON l.user_id = p.user_id AND l.days = p.days GROUP BY 1, 2),
+g AS (SELECT user_id, days, CASE WHEN sent THEN 'spending' ELSE 'income' END AS section,
+             coalesce(min(tag), 'Uncategorized') AS label, lower(rtrim(tag)) IS NULL AS untagged, 0 AS other,
+             sum(amount) AS total, count(*) AS n
+      FROM l GROUP BY user_id, days, sent, lower(rtrim(tag))
+      UNION ALL
+      SELECT l.user_id, l.days, 'recipients', min(u.full_name), NULL, recipient_user_id, sum(amount), count(*)
+      FROM l LEFT JOIN users u ON u.user_id = l.recipient_user_id WHERE sent GROUP BY l.user_id, l.days, recipient_user_id)
+SELECT user_id, days, 'summary' AS section, 1 AS rank, 'Sent' AS label, CAST(o AS DECIMAL(18,2)) AS total, no AS transfer_count FROM s
+UNION ALL SELECT user_id, days, 'summary', 2, 'Received', CAST(i AS DECIMAL(18,2)), ni FROM s
+UNION ALL SELECT user_id, days, 'summary', 3, 'Net', CAST(i - o AS DECIMAL(18,2)), no + ni FROM s
+UNION ALL SELECT user_id, days, section, CAST(row_number() OVER (PARTITION BY user_id, days, section ORDER BY total DESC,
+    CASE WHEN section = 'recipients' THEN NULL ELSE label END, untagged, other) AS INTEGER), label, CAST(total AS DECIMAL(18,2)), n FROM g
+"""
+
+
 def monthly_spend_by_tag(wallet: Wallet) -> DataFrame:
     """Outgoing spending per sender, calendar month and tag (variants merged)."""
     grouped = (wallet.transfers

@@ -56,6 +56,46 @@ def dashboards(wallet: Wallet, n: int = 10, user_ids: Sequence[int] | None = Non
     return docs.select("user_id", "profile", *[_or_empty(c, docs).alias(c) for c in lists])
 
 
+def dashboard_items(wallet: Wallet, user_ids: Sequence[int], n: int = 10) -> DataFrame:
+    """The dashboards of some users as rows: one per user, section and item, ranked as in the section's own view.
+
+    Sections: ``profile``, ``contacts``, ``history``, ``audits``, ``requests``.
+    """
+    ids = sorted({int(u) for u in user_ids})
+    own = wallet.of_users(ids)
+
+    def section(name: str, view: DataFrame, item_id: str, title: str | Column | None = None, amount: str = "amount",
+                label: str | None = None, at: str | None = None, rank: Column | None = None) -> DataFrame:
+        text, time = F.lit(None).cast("string"), F.lit(None).cast("timestamp_ntz")
+        return view.filter(F.col("user_id").isin(ids)).select(
+            "user_id", F.lit(name).alias("section"), (F.col("rank") if rank is None else rank).cast("int").alias("rank"),
+            F.col(item_id).alias("item_id"), (text if title is None else F.col(title) if isinstance(title, str) else title).alias("name"),
+            F.col(amount).alias("amount"), (F.col(label) if label else text).alias("label"), (F.col(at) if at else time).alias("at"))
+
+    other_party = F.when(F.col("role") == "requester", F.col("payer_name")).otherwise(F.col("requester_name"))
+    contacts = users.contacts_for_viewers(wallet, ids).withColumnRenamed("viewer_id", "user_id")
+    return (section("profile", users.user_profiles(own, ids), "account_id", "full_name", "balance", at="created_at", rank=F.lit(1))
+            .unionByName(section("contacts", contacts, "contact_user_id", "full_name", "balance"))
+            .unionByName(section("history", ledger.recent_transfers(own, n), "transfer_id", "counterparty_name", label="direction",
+                                 at="created_at"))
+            .unionByName(section("audits", ledger.recent_audit(own, n), "audit_id", None, "delta", "action_label", "action_date"))
+            .unionByName(section("requests", requests.request_feed(own), "request_id", other_party, label="status", at="created_at")))
+
+
+DASHBOARD_ITEMS_SQL = f"""
+WITH i AS (
+  SELECT user_id, 'profile' AS section, 1 AS rank, account_id AS item_id, full_name AS name, balance AS amount,
+         NULL AS label, created_at AS at FROM ({users.USER_PROFILES_SQL})
+  UNION ALL SELECT viewer_id, 'contacts', rank, contact_user_id, full_name, balance, NULL, NULL FROM ({users.CONTACTS_FOR_VIEWERS_SQL})
+  UNION ALL SELECT user_id, 'history', rank, transfer_id, counterparty_name, amount, direction, created_at
+  FROM ({ledger.RECENT_TRANSFERS_SQL})
+  UNION ALL SELECT user_id, 'audits', rank, audit_id, NULL, delta, action_label, action_date FROM ({ledger.RECENT_AUDIT_SQL})
+  UNION ALL SELECT user_id, 'requests', rank, request_id, CASE WHEN role = 'payer' THEN requester_name ELSE payer_name END,
+         amount, status, created_at FROM ({requests.REQUEST_FEED_SQL}))
+SELECT * FROM i WHERE user_id BETWEEN 1 AND 8
+"""
+
+
 def initials(name: Column) -> Column:
     """First letters of the first two words, upper case."""
     words = F.filter(F.split(name, " "), lambda w: w != "")

@@ -8,6 +8,7 @@ others to rerun a report for another period.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,14 @@ from pyspark.sql import functions as F
 from ledgerloom.operators import budgets, ledger, notifications, recurring, requests, split_bills, stats, users
 from ledgerloom.operators import (budget_commands, notification_commands, recurring_commands, request_commands,
                                   split_bill_commands, transfer_commands, user_commands)
+from ledgerloom.operators.batch import BatchResult
 from ledgerloom.sources import commands as command_source
 from ledgerloom.session import checkpointed, new_output_dir
 from ledgerloom.sources.commands import parse_commands
 from ledgerloom.operators import command_log, command_stats, graph, integrity, models, sketches
 from ledgerloom.plans import dashboards
 from ledgerloom.sources.ingest import ingest_wallet_tables as ingest_tables
-from ledgerloom.sources.tables import read_table, write_table
+from ledgerloom.sources.tables import read_command_log, read_table, write_table
 from ledgerloom.sources.tables import Wallet, is_curated, read_wallet
 
 
@@ -438,11 +440,28 @@ def unusual_transfer_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------ command log
 
 def apply_command_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                      chunk_rows: int | None = None) -> DataFrame:
-    """Apply every command of the log in seq order; resumable by chunk of seq."""
-    wallet = load(spark, tables_dir)
+                      chunk_rows: int | None = None, log: str = "commands") -> DataFrame:
+    """Apply every command of the table ``log`` in seq order; resumable by chunk of seq."""
     target = out_dir or new_output_dir(spark, "apply_command_log")
-    return command_log.run_command_log(spark, wallet, wallet.commands, target, chunk_rows)
+    return command_log.run_command_log(spark, load(spark, tables_dir), read_command_log(spark, tables_dir, log), target, chunk_rows)
+
+
+def replay_budget_log(spark: SparkSession, tables_dir: str, log: str = "rush_commands", out_dir: str | None = None) -> DataFrame:
+    """What each budget command of a log did, and to which budget; the new budgets table is written too."""
+    parsed = parse_commands(read_command_log(spark, tables_dir, log).filter(F.col("kind").isin("budget_upsert", "budget_delete")))
+    table, outcomes = command_log.replay_budgets(load(spark, tables_dir), parsed.transform(checkpointed))
+    return _run_batch(spark, "replay_budget_log", BatchResult(
+        outcomes.select("seq", "ok", "error_code", "action", "budget_id"), snapshots={"budgets": table}), out_dir)
+
+
+def reconcile_after_batch(spark: SparkSession, tables_dir: str, logs=("commands", "rush_commands")) -> DataFrame:
+    """Apply each log to the stored tables and check every account's balance against what was posted to it."""
+    checked = []
+    for log in logs:
+        target = new_output_dir(spark, "reconcile_after_batch")
+        apply_command_log(spark, tables_dir, target, log=log)
+        checked.append(command_log.reconcile_batch(spark, load(spark, tables_dir), target).select(F.lit(log).alias("batch"), "*"))
+    return reduce(DataFrame.unionByName, checked)
 
 
 # ------------------------------------------------------------- more views
@@ -455,3 +474,21 @@ def balance_at(spark: SparkSession, tables_dir: str, at: str = "2024-07-01 00:00
 def request_aging(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
     """Pending money requests per payer by age band."""
     return requests.request_aging(load(spark, tables_dir), as_of)
+
+
+def balance_change_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every balance change with the transfer that explains it."""
+    return ledger.balance_change_causes(load(spark, tables_dir))
+
+
+# ------------------------------------------------------------- some users
+
+def dashboard_for_users(spark: SparkSession, tables_dir: str, user_ids=(1, 2, 3, 4, 5, 6, 7, 8), n: int = 10) -> DataFrame:
+    """The dashboards of some users, contacts included, as one row per item."""
+    return dashboards.dashboard_items(load(spark, tables_dir), user_ids, n)
+
+
+def statistics_for_users(spark: SparkSession, tables_dir: str, user_ids=(1, 2, 3, 4, 5, 6, 7, 8),
+                         as_of: str = "2025-01-01 00:00:00", days=(7, 30, 90)) -> DataFrame:
+    """The statistics screens of some users: totals, tags and recipients per trailing period."""
+    return stats.user_statistics(load(spark, tables_dir), user_ids, as_of, days)

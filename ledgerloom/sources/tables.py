@@ -107,6 +107,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*schemas.TABLES[name].fieldNames())
 
 
+def read_command_log(spark: SparkSession, root: str, log: str = "commands") -> DataFrame:
+    """Read a log of client commands; ``log`` names its table."""
+    return spark.read.schema(schemas.COMMANDS).parquet(table_path(spark, root, log)).select(*schemas.COMMANDS.fieldNames())
+
+
 def read_wallet(spark: SparkSession, root: str, deduplicate: bool = False,
                 with_commands: bool = True) -> Wallet:
     """Read the wallet tables stored under ``root``."""

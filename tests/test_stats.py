@@ -18,6 +18,7 @@ CASES = [
     ("user_activity_summary", stats.USER_ACTIVITY_SUMMARY_SQL, ["user_id"]),
     ("tag_variants_report", stats.TAG_VARIANTS_REPORT_SQL, ["raw_tag"]),
     ("dormant_accounts", stats.DORMANT_ACCOUNTS_SQL, ["user_id"]),
+    ("statistics_for_users", stats.USER_STATISTICS_SQL, ["user_id", "days", "section", "rank"]),
 ]
 
 
