@@ -3,11 +3,11 @@
 The benchmark is the query set. It is taken in blocks of bounded size, each of
 which meets all documents:
 
-1. Documents that share a run of five words with an item are set aside, and for
-   each such run the documents that hold it are counted.
-2. The rarer half of an item's runs that occur at all are its seeds. A passage
-   with a seed is aligned with the item, word by word (Smith-Waterman: 1 for an
-   equal word, -1 for a changed, added or missing one).
+1. Every run of five words that a document shares with an item marks a place where
+   the item may stand, however many other documents hold the same run.
+2. The passages around these places are aligned with the item, word by word
+   (Smith-Waterman: 1 for an equal word, -1 for a changed, added or missing one).
+   Passages that hold too few of the item's words to reach the limit are skipped.
 3. The best score, divided by the item's words, tells a leak from chance.
 
 Defined cases: null or empty texts hold nothing; an item of fewer than five words
@@ -25,7 +25,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.storage import saved
 from ledgerloom.llm.text import chunks, hashed_words, shingles
 
 WORDS = 5
@@ -55,9 +54,9 @@ def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
-def passages(places: list[int], size: int, n_words: int) -> list[tuple[int, int]]:
-    """Stretches of a document around the places where an item may begin."""
-    slack, out = size // 4 + 1, []
+def passages(places: list[int], size: int, n_words: int, slack: int) -> list[tuple[int, int]]:
+    """Stretches of a document around the places where an item may begin, give or take ``slack`` words."""
+    out = []
     for start in sorted(places):
         a, b = max(0, start - slack), min(n_words, start + size + slack)
         if out and a <= out[-1][1]:
@@ -68,58 +67,44 @@ def passages(places: list[int], size: int, n_words: int) -> list[tuple[int, int]
 
 
 def _leaks_of_block(docs: DataFrame, items: list[tuple[int, str]], min_score: float) -> DataFrame:
-    item_words = {}
-    where = defaultdict(list)
-    for i, words, runs in word_runs(pa.array([text for _, text in items], pa.string())):
-        item_words[i] = words
-        for at, run in enumerate(runs.tolist()):
-            where[run].append((i, at))
-    known = np.array(sorted(where), np.uint64)
-
-    def hits(runs: np.ndarray, table: np.ndarray) -> np.ndarray:
-        if not len(table):
-            return np.zeros(0, np.intp)
-        place = np.minimum(np.searchsorted(table, runs), len(table) - 1)
-        return np.flatnonzero(table[place] == runs)
-
-    def set_aside(batches):
-        for batch in batches:
-            rows, found = [], []
-            for row, _, runs in word_runs(batch.column("text")):
-                at = hits(runs, known)
-                if len(at):
-                    rows.append(row)
-                    found.append(np.unique(runs[at]).view(np.int64))
-            if rows:
-                kept = batch.take(pa.array(rows))
-                yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(found, pa.list_(pa.int64()))], [*kept.schema.names, "runs"])
-
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
-    held = saved(rows.mapInArrow(set_aside, "doc_id bigint, text_hash bigint, text string, runs array<bigint>"), "shared-runs")
-    counts = {r["run"] % (1 << 64): r["count"] for r in held.select(F.explode("runs").alias("run")).groupBy("run").count().collect()}
-    seeds = set()
-    for i, words in item_words.items():
-        own = sorted({r for r in shingles(words, WORDS).tolist() if r in counts}, key=lambda r: (counts[r], r))
-        seeds.update(own[: math.ceil(len(own) / 2)])
-    table = np.array(sorted(seeds), np.uint64)
-    ids, where = [i for i, _ in items], {r: where[r] for r in seeds if r in where}
+    ids, item_words, item_runs = [i for i, _ in items], [], []
+    for _, words, runs in word_runs(pa.array([text for _, text in items], pa.string())):
+        item_words.append(words)
+        item_runs.append(runs)
+    sizes = [len(r) for r in item_runs]
+    known = np.concatenate([np.zeros(0, np.uint64), *item_runs])
+    order = np.argsort(known, kind="stable")
+    known, owner = known[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])[order]
+
+    def possible_starts(runs: np.ndarray) -> dict[int, list[int]]:
+        """Per item the places in a document where it would begin, judged by each shared run."""
+        starts = defaultdict(list)
+        if len(known):
+            shared = np.flatnonzero(known[np.minimum(np.searchsorted(known, runs), len(known) - 1)] == runs)
+            low, high = (np.searchsorted(known, runs[shared], side) for side in ("left", "right"))
+            for at, a, b in zip(shared.tolist(), low.tolist(), high.tolist()):
+                for i, before in zip(owner[a:b].tolist(), place[a:b].tolist()):
+                    starts[i].append(at - before)
+        return starts
 
     def score(batches):
         for batch in batches:
             out = []
             for row, words, runs in word_runs(batch.column("text")):
-                starts = defaultdict(list)
-                for at in hits(runs, table).tolist():
-                    for i, place in where[int(runs[at])]:
-                        starts[i].append(at - place)
-                for i, places in starts.items():
+                for i, places in possible_starts(runs).items():
                     item, best = item_words[i], (0, 0, 0)
-                    for a, b in passages(places, len(item), len(words)):
+                    # A leak has at most this many added words.
+                    slack = max(0, int((1 - min_score) * len(item))) + 1
+                    for a, b in passages(places, len(item), len(words), slack):
+                        most = np.isin(item, words[a:b]).sum()
+                        if most <= best[0] or most < min_score * len(item):
+                            continue
                         points, end = align(item, words[a:b])
                         if points > best[0]:
                             best = points, a, a + end
                     points, a, end = best
-                    if points >= min_score * len(item):
+                    if points and points >= min_score * len(item):
                         _, back = align(item[::-1], words[a:end][::-1])
                         out.append((batch["doc_id"][row].as_py(), batch["text_hash"][row].as_py(), ids[i],
                                     points / len(item), end - back, end - 1))
@@ -128,7 +113,8 @@ def _leaks_of_block(docs: DataFrame, items: list[tuple[int, str]], min_score: fl
                     [c.split()[0] for c in LEAK.split(", ")],
                     [pa.array(c, pa.float64() if i == 3 else pa.int64()) for i, c in enumerate(zip(*out))])))
 
-    return held.drop("runs").mapInArrow(score, LEAK)
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    return rows.mapInArrow(score, LEAK)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.6) -> DataFrame:

@@ -122,6 +122,18 @@ def test_edited_benchmark_item_is_found(spark):
     assert {r.doc_id for r in decontamination.without_leaks(docs, decontamination.find_leaks(docs, items)).collect()} == {2, 3}
 
 
+def test_edited_copy_is_found_beside_exact_ones(spark):
+    rng = random.Random(8)
+    item = words(rng, 50).split()
+    changed = ["other" if i % 7 == 6 else w for i, w in enumerate(item)]
+    added = [x for i, w in enumerate(item) for x in ([w, "more"] if i < 42 and i % 3 == 2 else [w])]
+    docs = spark.createDataFrame([(i, " ".join([*words(rng, 20).split(), *text, *words(rng, 20).split()]))
+                                  for i, text in enumerate([item, changed, item, added])], "doc_id long, text string")
+    items = spark.createDataFrame([(8, " ".join(item))], "item_id long, text string")
+    leaks = {r.doc_id: (r.score, r.first_word, r.last_word) for r in decontamination.find_leaks(docs, items).collect()}
+    assert leaks == {0: (1.0, 20, 69), 1: (0.72, 20, 67), 2: (1.0, 20, 69), 3: (0.72, 20, 83)}
+
+
 def test_quality_on_held_out_texts(spark):
     rng = random.Random(6)
     rows = [(i, words(rng, 60) if i % 2 else words(rng, 60).upper().replace(" ", "!! "), i % 2) for i in range(200)]
