@@ -182,7 +182,8 @@ def strings_of(open_runs: DataFrame, docs: DataFrame, length: int) -> DataFrame:
                         continue
                     part = np.frombuffer(data[start: start + r["size"] + length - 1], np.uint8)
                     first = np.arange(r["size"])
-                    share = StringHasher(part)(first, first + length) % np.uint64(-(-r["crowd"] // CROWD) * r["size"])
+                    # The same divisor for all runs of a seed, whatever their size: equal windows get equal keys.
+                    share = StringHasher(part)(first, first + length) % np.uint64(-(-r["crowd"] // CROWD) * (length - SEED + 1))
                     keys = mix(np.uint64(r["seed"] % (1 << 64)) + share).view(np.int64)
                     out += [(int(k), id_, r["at"] + i, part[i: i + length].tobytes()) for i, k in enumerate(keys)]
             if out:

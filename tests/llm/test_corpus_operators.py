@@ -65,6 +65,28 @@ def test_repeated_passages(docs, rows):
         assert kept[doc_id] == bytes(b for b, g in zip(data, gone) if not g), doc_id
 
 
+def test_passage_in_very_many_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWD", 4)
+    rng = random.Random(9)
+    passage = words(rng, 40)[:110]
+    # The passage ends some texts early, so runs of its windows differ in length.
+    texts = [words(rng, 30) + "#" + passage[i % 6: 110 - i % 5] + "#" + words(rng, 30) for i in range(40)]
+    # Small partitions would be merged, and all windows be compared whatever their keys.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = repeated_passages.remove_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    kept, seen = {r.doc_id: bytes(r.kept).decode() for r in got}, set()
+    for i, text in enumerate(texts):
+        gone = set()
+        for at in range(len(text) - 99):
+            if text[at: at + 100] in seen:
+                gone.update(range(at, at + 100))
+            seen.add(text[at: at + 100])
+        assert kept[i] == "".join(c for at, c in enumerate(text) if at not in gone), i
+
+
 def test_token_records_hold_the_ids_of_the_whole_texts(spark, docs, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
