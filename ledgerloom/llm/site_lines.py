@@ -1,16 +1,17 @@
 """Removal of lines that a site repeats on many of its pages.
 
 For every host, the pages that contain a line are divided by the host's pages;
-lines above a ratio are its boilerplate. Only DataFrame functions are used.
+lines above a ratio are its boilerplate, if they stand on a few pages at least: on a
+host with one or two pages any line would be above it. Only DataFrame functions are used.
 
 A page's distinct lines add at most 1/pages each to the ratios of its host, so a
 host has at most (mean distinct lines per page) / ratio boilerplate lines. They fit one
 array per host, which is dealt out over salts so that a host with a large share
 of all pages is still cleaned by many tasks.
 
-Defined cases: pages without a readable host, and hosts with fewer than
-``min_pages`` pages, keep all lines; null or empty pages have none; equal pages
-count once each; ``page_id`` is only carried along, whether null or repeated.
+Defined cases: pages without a readable host keep all lines; null or empty pages
+have none; equal pages count once each; ``page_id`` is only carried along, whether
+null or repeated.
 """
 
 from __future__ import annotations
@@ -31,8 +32,8 @@ def visible_lines(html: Column) -> Column:
     return F.filter(F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
 
 
-def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 10) -> DataFrame:
-    """Clean ``pages`` (``page_id``, ``url``, ``html``).
+def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_line_pages: int = 3) -> DataFrame:
+    """Clean ``pages`` (``page_id``, ``url``, ``html``) of lines on ``min_line_pages`` pages of a host or more.
 
     Returns per page ``page_id``, ``host``, ``host_pages``, ``n_lines``,
     ``n_dropped`` and ``text``, the kept lines.
@@ -46,7 +47,7 @@ def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: i
              .groupBy("host", "line").agg(F.count("*").alias("n")))
     hosts = found.filter("line is null").select("host", F.col("n").alias("host_pages"))
     frequent = (found.filter("line is not null").join(hosts, "host")
-                .filter((F.col("host_pages") >= min_pages) & (F.col("n") > max_ratio * F.col("host_pages")))
+                .filter((F.col("n") >= min_line_pages) & (F.col("n") > max_ratio * F.col("host_pages")))
                 .groupBy("host").agg(F.collect_list("line").alias("frequent")))
     salted = (hosts.join(frequent, "host", "left")
               .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))

@@ -186,6 +186,13 @@ def test_lines_of_most_pages_are_dropped(spark):
     assert got == {**{i: (1, f"text {i}") for i in range(12)}, 99: (0, "")}
 
 
+def test_small_sites_are_cleaned_too(spark):
+    rows = [(100 * n + i, f"http://site{n}/{i}", f"<p>menu</p><p>text {i}</p>") for n in (1, 2, 3, 9) for i in range(n)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in site_lines.drop_site_boilerplate(pages).collect()}
+    assert got == {100 * n + i: f"text {i}" if n >= 3 else f"menu\ntext {i}" for n in (1, 2, 3, 9) for i in range(n)}
+
+
 def test_empty_tables(docs):
     none = docs.filter("doc_id = -5")
     assert near_duplicates.near_duplicates(none).isEmpty() and repeated_passages.remove_repeats(none).isEmpty()
