@@ -8,6 +8,7 @@ a row per record, so a training job can read any records in any order.
 Encoding looks at every word, or run of signs, with the blanks before it on its
 own: byte-level tokenizers cut texts there anyway (but for an apostrophe before a
 letter), so the ids are those of the whole text. That makes repeated words cheap.
+A text that holds one of the tokenizer's added tokens is encoded whole.
 
 Defined cases: a null text is an empty one and yields only the end id; rows that
 repeat a ``doc_id`` follow each other in the order of their texts; null ids come
@@ -75,13 +76,20 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, end_id: int, folde
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
-        tokenizer.encode_special_tokens = True
         width = 2 if max(tokenizer.get_vocab_size(), end_id) <= 1 << 16 else 4
         encoded = EncodedWords(tokenizer, width)
+        added = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
+        holds_added = re.compile("|".join(added) or "(?!)").search
         split, end = PIECES.findall, np.array([end_id], f"<u{width}").tobytes()
         part, at, out, uri = TaskContext.get().partitionId(), 0, None, None
+
+        def ids_of(text: str) -> bytes:
+            if holds_added(text):
+                return array(encoded.code, tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + end
+            return b"".join([*map(encoded.__getitem__, split(text)), end])
+
         for batch in batches:
-            ids = [b"".join([*map(encoded.__getitem__, split(t)), end]) for t in batch.column("text").to_pylist()]
+            ids = [ids_of(t) for t in batch.column("text").to_pylist()]
             if not ids:
                 continue
             if out is None:

@@ -99,6 +99,17 @@ def test_token_records_hold_the_ids_of_the_whole_texts(spark, docs, rows):
         at += len(ids)
 
 
+def test_added_tokens_in_texts_get_their_own_ids(spark):
+    from tokenizers import Tokenizer
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    texts = ["one <|endoftext|> two", "<|endoftext|><|endoftext|>", "no <|endoftext |> here"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    ids = [[*Tokenizer.from_file(path).encode(t, add_special_tokens=False).ids, 2] for t in texts]
+    assert ids[1] == [50256, 50256, 2]
+    got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_records.token_digests(docs, path, 2).collect()}
+    assert got == {i: (sum(map(len, ids[:i])), len(x), zlib.crc32(np.array(x, "<u4").tobytes())) for i, x in enumerate(ids)}
+
+
 def test_checksum_of_a_known_string():
     data = np.frombuffer(b"123456789" * 30, np.uint8)
     assert checksums.crc32c(data, np.array([0, 9, 9]))[:2].tolist() == [0xE3069283, 0]
