@@ -8,7 +8,8 @@ query lies to the borders it would have to cross. What the tables find is merged
 and ranked by exact cosine.
 
 Equal vectors are one class in the index and in the queries: of a class only its
-``k + 1`` smallest ids can be among a query's nearest. Large buckets are cut into
+``k + 1`` smallest ids can be among a query's nearest. Classes with equal cosines, such
+as multiples of one vector, are ordered by their smallest ids. Large buckets are cut into
 blocks of rows and of queries. A query that finds fewer than ``k`` vectors is
 compared with all of them.
 
@@ -30,6 +31,8 @@ from ledgerloom.llm.storage import saved
 from ledgerloom.llm.text import BASE, mix, sorted_runs
 from ledgerloom.operators.common import top_n_per_key
 
+# Cosines are rounded to so many digits, so that multiples of a vector tie.
+DIGITS = 12
 TABLES, PROJECTIONS, WIDTH, PROBES = 4, 8, 3.0, 64
 ROW_BLOCK, QUERY_BLOCK = 8192, 1024
 
@@ -72,7 +75,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def in_buckets(classes: DataFrame, size: int, probes: int, seed: int) -> DataFrame:
-    """``classes`` (``class``, ``vector``) once per bucket: its own, or those it visits if ``probes`` > 1."""
+    """``classes`` (``class``, ``lowest`` id, ``vector``) once per bucket: its own, or those it visits if ``probes`` > 1."""
 
     def run(batches):
         rng = np.random.default_rng(seed)
@@ -89,32 +92,34 @@ def in_buckets(classes: DataFrame, size: int, probes: int, seed: int) -> DataFra
                     visited = [b + np.array(probing_order(f, probes)) for b, f in zip(own, place - own)]
                     rows, own = np.repeat(rows, [len(v) for v in visited]), np.concatenate(visited)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(bucket_keys(own, number)), *batch.take(pa.array(rows)).columns], ["bucket", "class", "vector"])
+                    [pa.array(bucket_keys(own, number)), *batch.take(pa.array(rows)).columns],
+                    ["bucket", "class", "lowest", "vector"])
 
-    return classes.select("class", "vector").mapInArrow(run, "bucket bigint, class bigint, vector array<double>")
+    return classes.select("class", "lowest", "vector").mapInArrow(
+        run, "bucket bigint, class bigint, lowest bigint, vector array<double>")
 
 
 def compared(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """``query``, ``class``, ``score``: the ``k`` classes nearest to each query in each block of a bucket."""
+    """``query``, ``class``, ``lowest``, ``score``: the ``k`` classes nearest to each query in each block of a bucket."""
 
     def run(batches):
         for table in sorted_runs(batches, "task"):
             asks = table.column("asks").to_numpy()
-            classes, vectors = table.column("class").to_numpy(), _matrix(table.column("vector"))
+            classes, lowest, vectors = *(table.column(c).to_numpy() for c in ("class", "lowest")), _matrix(table.column("vector"))
             own, found = np.flatnonzero(~asks), []
             if not len(own) or len(own) == len(asks):
                 continue
-            own = own[np.argsort(classes[own])]
+            own = own[np.lexsort((classes[own], lowest[own]))]
             length = np.linalg.norm(vectors, axis=1)
             units = vectors[own] / length[own, None]
             for q in np.flatnonzero(asks):
                 near = units @ vectors[q]
                 least = np.partition(near, -k)[-k] if len(near) > k else -np.inf
-                best = own[near >= least]
-                score = (vectors[best] * vectors[q]).sum(axis=1) / (length[best] * length[q])
+                best = own[near >= least - 10 ** (1 - DIGITS) * length[q]]
+                score = np.round((vectors[best] * vectors[q]).sum(axis=1) / (length[best] * length[q]), DIGITS)
                 first = np.argsort(-score, kind="stable")[:k]
-                found.append((np.full(len(first), classes[q]), classes[best[first]], score[first]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query", "class", "score"])
+                found.append((np.full(len(first), classes[q]), classes[best[first]], lowest[best[first]], score[first]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query", "class", "lowest", "score"])
 
     def blocks(side: DataFrame, name: str, most: int) -> DataFrame:
         return side.groupBy("bucket").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
@@ -125,11 +130,11 @@ def compared(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         here, there = F.pmod(F.xxhash64("class"), own).cast("int"), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
         pair = ("there", "here") if asks else ("here", "there")
         return (side.join(cut, "bucket").withColumn("here", here).withColumn("there", there)
-                .select(F.xxhash64("bucket", *pair).alias("task"), F.lit(asks).alias("asks"), "class", "vector"))
+                .select(F.xxhash64("bucket", *pair).alias("task"), F.lit(asks).alias("asks"), "class", "lowest", "vector"))
 
     both = placed(rows, "row_blocks", "query_blocks", False).unionByName(placed(queries, "query_blocks", "row_blocks", True))
     return (both.repartition("task").sortWithinPartitions("task")
-            .mapInArrow(run, "query bigint, class bigint, score double"))
+            .mapInArrow(run, "query bigint, class bigint, lowest bigint, score double"))
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probes: int = PROBES, seed: int = 0) -> DataFrame:
@@ -145,14 +150,15 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probes:
     rows = saved(rows.filter(F.size("vector") == size).withColumn("class", F.xxhash64("vector")), "vectors")
 
     members = top_n_per_key(rows.select("class", "vec_id").distinct(), "class", [F.col("vec_id")], k + 1)
-    index = rows.groupBy("class").agg(F.first("vector").alias("vector"))
-    asked = rows.filter("asks").groupBy("class").agg(F.first("vector").alias("vector"))
+    # Null ids come first, as among the members.
+    one = F.first("vector").alias("vector"), F.min(F.coalesce(F.col("vec_id").cast("bigint"), F.lit(-(1 << 63)))).alias("lowest")
+    index, asked = rows.groupBy("class").agg(*one), rows.filter("asks").groupBy("class").agg(*one)
     found = saved(compared(in_buckets(index, size, 1, seed), in_buckets(asked, size, probes, seed), k + 1)
-                  .groupBy("query", "class").agg(F.max("score").alias("score")), "found-vectors")
+                  .groupBy("query", "class", "lowest").agg(F.max("score").alias("score")), "found-vectors")
     short = asked.join(found.groupBy("query").count().filter(F.col("count") > k), F.col("class") == F.col("query"), "left_anti")
-    everywhere = [side.select(F.lit(0).cast("bigint").alias("bucket"), "class", "vector") for side in (index, short)]
-    best = top_n_per_key(found.unionByName(compared(*everywhere, k + 1)).groupBy("query", "class").agg(F.max("score").alias("score")),
-                         "query", [F.desc("score"), F.col("class")], k + 1, "class_rank")
+    everywhere = [side.select(F.lit(0).cast("bigint").alias("bucket"), "class", "lowest", "vector") for side in (index, short)]
+    found = found.unionByName(compared(*everywhere, k + 1)).groupBy("query", "class", "lowest").agg(F.max("score").alias("score"))
+    best = top_n_per_key(found, "query", [F.desc("score"), F.col("lowest"), F.col("class")], k + 1, "class_rank")
     pairs = (rows.filter("asks").select(F.col("vec_id").alias("query_id"), F.col("class").alias("query")).distinct()
              .join(best, "query").join(members.select("class", "vec_id"), "class")
              .filter(~F.col("vec_id").eqNullSafe(F.col("query_id"))))

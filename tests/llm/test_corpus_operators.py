@@ -190,6 +190,16 @@ def test_nearest_neighbours(spark):
     assert sorted(r.vec_id for r in few) == [1, 2]
 
 
+def test_multiples_of_a_vector_are_ordered_by_id(spark):
+    rng = np.random.default_rng(10)
+    query, near = rng.normal(size=8), rng.normal(size=8)
+    near = query + near / 10
+    rows = [(0, query.tolist())] + [(i, (near * (1 + 7 * i % 20)).tolist()) for i in range(1, 21)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = neighbours.nearest_neighbours(frame, frame.vec_id == 0).collect()
+    assert sorted((r["rank"], r.vec_id) for r in got) == [(i, i) for i in range(1, 6)]
+
+
 def test_lines_of_most_pages_are_dropped(spark):
     pages = spark.createDataFrame([(i, "http://site/x", f"<p>menu</p><p>text {i}</p>") for i in range(12)] + [(99, None, None)],
                                   "page_id long, url string, html string")
