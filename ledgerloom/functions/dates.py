@@ -23,10 +23,10 @@ def next_run_after(day: Column | str, frequency: Column | str) -> Column:
 
     Daily adds 1 day, weekly 7, biweekly 14; monthly adds one calendar month,
     clamped to the last day of a shorter month (Jan 31 gives Feb 28 or 29).
-    Unknown frequencies give NULL.
+    Frequencies compare without case and trailing spaces; unknown ones give NULL.
     """
     d = _c(day)
-    f = _c(frequency)
+    f = F.lower(F.rtrim(_c(frequency)))
     return (F.when(f == "daily", F.date_add(d, 1))
             .when(f == "weekly", F.date_add(d, 7))
             .when(f == "biweekly", F.date_add(d, 14))

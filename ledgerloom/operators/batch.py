@@ -16,6 +16,7 @@ from ledgerloom.functions.text import cut_to_width
 from ledgerloom.operators import notifications as notes
 from ledgerloom.operators.ledger import BALANCE_UPDATED
 from ledgerloom.operators.settle import Settlement, cents_to_money
+from ledgerloom.sources.commands import MEMO_WIDTH
 from ledgerloom.sources.tables import write_table
 
 
@@ -44,8 +45,6 @@ class BatchResult:
         return paths
 
 
-MEMO_WIDTH = 160
-
 
 def posted_transfers(accepted: DataFrame) -> DataFrame:
     """Transfer rows of accepted moves (transfer_id, parties, amount, memo, tag, created_at)."""

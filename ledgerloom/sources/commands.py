@@ -8,7 +8,8 @@ told apart exactly and everything stays JVM-side.
 The client-side checks decide ``valid``; the first failing check is kept as
 ``reason``. Numbers may be JSON numbers or strings holding one (surrounding
 white space allowed). Money is rounded half up to cents after the check that
-it is > 0, so a later business rule on whole cents can still refuse it.
+it is > 0, so a later business rule on whole cents can still refuse it. A body
+that repeats a field has its last value.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.dates import FREQUENCIES
-from ledgerloom.functions.text import clean_text, trim_text
+from ledgerloom.functions.text import clean_text, cut_to_width, trim_text
 from ledgerloom.schemas import MONEY
 
 # Command kinds and the id field that names each one's target.
@@ -64,6 +65,9 @@ def _field_names() -> list[str]:
 
 # The largest storable amount. A transfer above it is cut to it: no balance covers either.
 LARGEST_AMOUNT = Decimal("9999999999999999.99")
+NUMBER_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# Widths of the stored columns that commands fill.
+MEMO_WIDTH, TAG_WIDTH = 160, 40
 NUMBER_FIELDS = sorted(set(TARGET_FIELD.values()) | set(MONEY_FIELD.values()))
 LIST_FIELDS = ("notificationIds", "participantUserIds", "participantAmounts")
 
@@ -143,12 +147,13 @@ def _by_kind(mapping: dict[str, str], make) -> Column:
 def parse_commands(commands: DataFrame) -> DataFrame:
     """One typed row per command with ``valid`` and the first failing ``reason``.
 
-    Columns: seq, ts, kind, user_id, valid, reason, target_id, amount, memo,
-    tag, memo_set, tag_set, accept, full_name, email, password, frequency,
+    Columns: seq, ts, kind, user_id, valid, reason, target_id, amount,
+    too_large (the amount cannot be stored), memo, tag, memo_set, tag_set, accept, full_name, email, password, frequency,
     next_run_date, is_active, description, split_method, participant_user_ids,
     participant_amounts, notification_ids.
     """
     kind = F.col("kind")
+    commands.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     df = _extract(commands.withColumn(_BODY, F.try_parse_json("body")))
     is_object = F.coalesce(F.col("_t_body").startswith("OBJECT"), F.lit(False))
 
@@ -161,8 +166,15 @@ def parse_commands(commands: DataFrame) -> DataFrame:
                .otherwise(F.lit(DEFAULT_OPENING_BALANCE).cast("decimal(38,10)")))
     money_value = F.when(kind == "register", opening).otherwise(raw_money)
 
-    # Decimals keep ten places, so the sign of a tiny amount is read off its text.
-    exact_sign = _by_kind(MONEY_FIELD, lambda name: trim_text(F.col(f"_s_{name}")).try_cast("double"))
+    # Decimals hold 28 digits before the point and ten after it, so the sign and the size
+    # of amounts beyond either are read off their text.
+    def approximate(name: str) -> Column:
+        text = trim_text(F.col(f"_s_{name}"))
+        is_number = _is_number_type(F.col(f"_t_{name}")) | (F.col(f"_t_{name}") == "STRING")
+        return F.when(is_number & text.rlike(NUMBER_TEXT), text.try_cast("double"))
+
+    size = _by_kind(MONEY_FIELD, approximate)
+    too_large = F.coalesce((money_value > LARGEST_AMOUNT) | (size > float(LARGEST_AMOUNT)), F.lit(False))
 
     def blank(name: str) -> Column:
         return F.coalesce(trim_text(_text(name)), F.lit("")) == ""
@@ -176,8 +188,8 @@ def parse_commands(commands: DataFrame) -> DataFrame:
         (F.col("user_id").isNull() & ~kind_in(*ANONYMOUS_KINDS), "no signed-in user"),
         (kind_in(*TARGET_FIELD) & ~(target.isNotNull() & (target > 0)), "id is not a whole number > 0"),
         (kind_in("transfer", "request", "recurring_create", "budget_upsert", "split_bill")
-         & ~F.coalesce(raw_money.isNotNull() & (exact_sign > 0), F.lit(False)), "amount is not > 0"),
-        ((kind == "register") & ~F.coalesce(opening >= 0, F.lit(False)), "opening balance is < 0"),
+         & ~F.coalesce(size > 0, F.lit(False)), "amount is not > 0"),
+        ((kind == "register") & ~F.coalesce((opening >= 0) | too_large, F.lit(False)), "opening balance is < 0"),
         ((kind == "respond") & (F.coalesce(F.col("_t_accept"), F.lit("")) != "BOOLEAN"),
          "accept is not a JSON boolean"),
         ((kind == "mark_read") & ~F.coalesce(F.size(F.col("_a_notificationIds")) > 0, F.lit(False)),
@@ -191,8 +203,7 @@ def parse_commands(commands: DataFrame) -> DataFrame:
         ((kind == "recurring_create") & blank("nextRunDate"), "nextRunDate is blank"),
         ((kind == "recurring_create") & ~F.coalesce(_text("frequency").isin(*FREQUENCIES), F.lit(False)),
          "frequency is not daily, weekly, biweekly or monthly"),
-        (kind_in(*MONEY_FIELD) & (kind != "transfer") & F.coalesce(F.abs(money_value) > LARGEST_AMOUNT, F.lit(False)),
-         "amount is too large to be stored"),
+        (kind_in(*MONEY_FIELD) & ~kind_in("transfer", "recurring_update") & too_large, "amount is too large to be stored"),
     ]
     reason = None
     for cond, text in checks:
@@ -205,8 +216,9 @@ def parse_commands(commands: DataFrame) -> DataFrame:
            .withColumn("reason", reason)
            .withColumn("valid", F.col("reason").isNull())
            .withColumn("target_id", F.when(kind_in(*TARGET_FIELD), target))
-           .withColumn("amount", F.when(kind_in(*MONEY_FIELD), F.round(
-               F.when(kind == "transfer", F.least(money_value, F.lit(LARGEST_AMOUNT))).otherwise(money_value), 2).try_cast(MONEY)))
+           .withColumn("too_large", too_large)
+           .withColumn("amount", F.when((kind == "transfer") & too_large, F.lit(LARGEST_AMOUNT))
+                       .when(kind_in(*MONEY_FIELD), F.round(money_value, 2).try_cast(MONEY)))
            .withColumn("memo", F.when(kind_in(*MEMO_KINDS), clean_text(_text("memo"))))
            .withColumn("tag", F.when(kind_in(*TAG_KINDS), clean_text(_text("tag"))))
            .withColumn("memo_set", F.when(kind_in(*MEMO_KINDS), _present("memo")))
@@ -225,8 +237,8 @@ def parse_commands(commands: DataFrame) -> DataFrame:
                        F.when((kind == "split_bill") & _present("participantAmounts"),
                               _amount_list("participantAmounts")))
            .withColumn("notification_ids", F.when(kind == "mark_read", _id_list("notificationIds"))))
-    return out.select("seq", "ts", "kind", "user_id", "valid", "reason", "target_id", "amount", "memo", "tag",
-                      "memo_set", "tag_set", "accept", "full_name", "email", "password", "frequency",
+    return out.select("seq", "ts", "kind", "user_id", "valid", "reason", "target_id", "amount", "too_large",
+                      "memo", "tag", "memo_set", "tag_set", "accept", "full_name", "email", "password", "frequency",
                       "next_run_date", "is_active", "description", "split_method", "participant_user_ids",
                       "participant_amounts", "notification_ids")
 
@@ -241,5 +253,7 @@ def rejects(parsed: DataFrame, raw: DataFrame) -> DataFrame:
             .select("seq", "ts", "kind", "user_id", "body", "reason"))
 
 
-def of_kind(parsed: DataFrame, kind: str) -> DataFrame:
-    return parsed.filter(F.col("kind") == kind)
+def of_kind(parsed: DataFrame, *kinds: str) -> DataFrame:
+    """Commands of some kinds, with memo and tag cut to the widths they are stored in."""
+    return parsed.filter(F.col("kind").isin(*kinds)).withColumns({
+        "memo": cut_to_width("memo", MEMO_WIDTH), "tag": cut_to_width("tag", TAG_WIDTH)})

@@ -2,7 +2,7 @@
 
 from builders import T0, command, money, wallet
 
-from ledgerloom.operators import command_log, transfer_commands
+from ledgerloom.operators import command_log, recurring_commands, transfer_commands
 from ledgerloom.sources.commands import parse_commands
 
 
@@ -41,3 +41,39 @@ def test_share_of_the_first_listed_participant_gets_a_request(spark):
         "description": "Dinner", "totalAmount": 30, "participantUserIds": [2, 1, 3]})])
     shares = {r["user_id"]: r["request_id"] for r in command_log.apply_log(w, w.commands)["participants"].collect()}
     assert shares[1] is None and shares[2] is not None and shares[3] is not None
+
+
+def test_every_typed_column_of_odd_amounts(spark):
+    # Bodies made up for the test; expected: valid, target_id, amount, too_large.
+    largest, past = money("9999999999999999.99"), 1e28
+    cases = [
+        ("transfer", {"recipientUserId": 2, "amount": "abc"}, (False, 2, None, False)),
+        ("transfer", {"recipientUserId": 2}, (False, 2, None, False)),
+        ("transfer", {"recipientUserId": 2, "amount": True}, (False, 2, None, False)),
+        ("transfer", {"recipientUserId": 2, "amount": "NaN"}, (False, 2, None, False)),
+        ("transfer", {"recipientUserId": 2, "amount": -past}, (False, 2, None, False)),
+        ("transfer", {"recipientUserId": 2, "amount": past}, (True, 2, largest, True)),
+        ("transfer", {"recipientUserId": 2, "amount": " 1e30 "}, (True, 2, largest, True)),
+        ("transfer", {"recipientUserId": 2, "amount": "12.345"}, (True, 2, money("12.35"), False)),
+        ("transfer", '{"recipientUserId": 3, "amount": 1, "recipientUserId": 2}', (True, 2, money(1), False)),
+        ("request", {"payerUserId": 2, "amount": past}, (False, 2, None, True)),
+        ("recurring_update", {"recurringId": 5, "amount": 1e17}, (True, 5, None, True)),
+        ("recurring_update", {"recurringId": 5, "amount": "abc"}, (True, 5, None, False)),
+        ("register", {"fullName": "A", "email": "a", "password": "p", "openingBalance": -past}, (False, None, None, False)),
+        ("register", {"fullName": "A", "email": "a", "password": "p"}, (True, None, money(1000), False)),
+    ]
+    w = wallet(spark, commands=[command(i, kind, 1, body) for i, (kind, body, _) in enumerate(cases)])
+    got = {r["seq"]: (r["valid"], r["target_id"], r["amount"], r["too_large"]) for r in parse_commands(w.commands).collect()}
+    assert got == {i: want for i, (_, _, want) in enumerate(cases)}
+
+
+def test_patches_that_the_schedule_table_refuses(spark):
+    schedule = (5, 1, 2, money(10), None, None, "weekly", T0.date(), None, True, T0)
+    bodies = [{"frequency": "yearly"}, {"frequency": "Monthly"}, {"amount": 1e17}, {"amount": 0}, {"tag": "t" * 50}]
+    w = wallet(spark, recurring=[schedule], commands=[
+        command(i, "recurring_update", 1, {"recurringId": 5, **body}) for i, body in enumerate(bodies)])
+    want = {0: (False, 547), 1: (True, None), 2: (False, 547), 3: (False, 547), 4: (True, None)}
+    result = recurring_commands.update_recurring(w, parse_commands(w.commands))
+    assert outcomes(result.outcomes) == want
+    row = result.snapshots["recurring"].first()
+    assert (row["frequency"], row["amount"], row["tag"]) == ("Monthly", money(10), "t" * 40)
