@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.llm import (decontamination, mixing, near_duplicates, neighbours, quality, repeated_passages, sharding,
-                            site_lines, token_records, web_archives)
+                            site_lines, token_records, web_archives, word_pieces)
 from ledgerloom.session import new_output_dir
 
 MIN_QUALITY = 0.3
@@ -87,3 +87,13 @@ def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 16) ->
     return sharding.shuffled_shards(read(spark, tables_dir, "documents").select("doc_id", "text"), shards).select(
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", "slot", sharding.shard_of("doc_id", shards + 1).alias("grown_shard"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The word-piece ids of every document and the text that they give, as digests."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoded = word_pieces.encode_texts(read(spark, tables_dir, "documents"), tokenizer)
+    return word_pieces.decode_ids(encoded, tokenizer).select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"))

@@ -70,17 +70,23 @@ class StringHasher:
         return mix((self.sums[ends] - self.sums[starts]) * self.inverse[starts])
 
 
-def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Words (runs without ASCII white space, A-Z in lower case) of a run of texts.
-
-    Returns the words' hashes and, per text, the offset of its first word.
-    """
+def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last byte (exclusive) of every word, a stretch without ASCII white space, in a run of texts."""
     inside = np.zeros(len(data) + 1, bool)
     inside[:-1] = ~WHITE_SPACE[data]
     first = np.zeros(len(data) + 1, bool)
     first[offsets] = True
     starts = np.flatnonzero(inside[:-1] & (first[:-1] | ~np.concatenate(([False], inside[:-2]))))
     ends = np.flatnonzero(inside[:-1] & (first[1:] | ~inside[1:])) + 1
+    return starts, ends
+
+
+def hashed_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words, with A-Z in lower case, of a run of texts.
+
+    Returns the words' hashes and, per text, the offset of its first word.
+    """
+    starts, ends = word_bounds(data, offsets)
     return StringHasher(LOWER[data])(starts, ends), np.searchsorted(starts, offsets)
 
 
