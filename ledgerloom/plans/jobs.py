@@ -20,7 +20,7 @@ from ledgerloom.operators.batch import BatchResult
 from ledgerloom.sources import commands as command_source
 from ledgerloom.session import checkpointed, new_output_dir
 from ledgerloom.sources.commands import parse_commands
-from ledgerloom.operators import command_log, command_stats, graph, integrity, models, sketches
+from ledgerloom.operators import command_log, command_stats, graph, integrity, models, sketches, wallet_days
 from ledgerloom.plans import dashboards
 from ledgerloom.sources.ingest import ingest_wallet_tables as ingest_tables
 from ledgerloom.sources.tables import read_command_log, read_table, write_table
@@ -446,6 +446,12 @@ def apply_command_log(spark: SparkSession, tables_dir: str, out_dir: str | None
     return command_log.run_command_log(spark, load(spark, tables_dir), read_command_log(spark, tables_dir, log), target, chunk_rows)
 
 
+def run_wallet_days(spark: SparkSession, tables_dir: str, out_dir: str | None = None, log: str = "commands") -> DataFrame:
+    """Run due schedules and commands of every day of a log; one row per day, and the tables after the last one."""
+    return wallet_days.run_days(load(spark, tables_dir), read_command_log(spark, tables_dir, log),
+                                out_dir or new_output_dir(spark, "run_wallet_days"))
+
+
 def replay_budget_log(spark: SparkSession, tables_dir: str, log: str = "rush_commands", out_dir: str | None = None) -> DataFrame:
     """What each budget command of a log did, and to which budget; the new budgets table is written too."""
     parsed = parse_commands(read_command_log(spark, tables_dir, log).filter(F.col("kind").isin("budget_upsert", "budget_delete")))

@@ -11,13 +11,12 @@ same files, so nothing is lost or posted twice.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.operators import transfer_commands
 from ledgerloom.sources.commands import parse_commands
-from ledgerloom.sources.tables import Wallet
+from ledgerloom.sources.tables import Wallet, path_exists
 from ledgerloom.streaming.common import file_stream, run_until_drained
 
 OUTPUTS = ("outcomes", "transfers", "audit_logs", "notifications")
@@ -33,11 +32,10 @@ class TransferSettlementStream:
 
     def _prior(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, dict[str, int]]:
         """Accounts and id counters as left by the micro-batches before ``batch_id``."""
-        try:
+        last = None
+        if path_exists(spark, f"{self.out}/state/counters"):
             counters = spark.read.parquet(f"{self.out}/state/counters").filter(F.col("batch") < batch_id)
             last = counters.orderBy(F.col("batch").desc()).first()
-        except AnalysisException:
-            last = None
         if last is None:
             return self.wallet.accounts, dict(self.initial)
         bases = {"transfer": last["transfer"], "audit": last["audit"], "notification": last["notification"]}
