@@ -3,15 +3,17 @@
 The benchmark is the query set. It is taken in blocks of bounded size, each of
 which meets all documents:
 
-1. Every run of five words that a document shares with an item marks a place where
-   the item may stand, however many other documents hold the same run.
+1. Pairs of neighbouring words are counted in all documents. A copy that reaches the
+   limit, however it is edited, keeps so many of its item's pairs that it holds at least one
+   of the ``words - limit + 1`` rarest. These are the item's seeds: each marks a place
+   where the item may stand, and common pairs are hardly ever looked at.
 2. The passages around these places are aligned with the item, word by word
    (Smith-Waterman: 1 for an equal word, -1 for a changed, added or missing one).
    Passages that hold too few of the item's words to reach the limit are skipped.
 3. The best score, divided by the item's words, tells a leak from chance.
 
-Defined cases: null or empty texts hold nothing; an item of fewer than five words
-is too short to be told from ordinary text and is never found; equal items are
+Defined cases: null or empty texts hold nothing; an item of a single word
+cannot be told from ordinary text and is never found; equal items are
 found separately; rows that repeat an id are judged on their own.
 """
 
@@ -27,13 +29,13 @@ from pyspark.sql import functions as F
 
 from ledgerloom.llm.text import chunks, hashed_words, shingles
 
-WORDS = 5
+WORDS = 2
 BLOCK_BYTES = 4 << 20
 LEAK = "doc_id bigint, text_hash bigint, item_id bigint, score double, first_word bigint, last_word bigint"
 
 
 def word_runs(texts: pa.Array):
-    """Per text its row, its words and the hashes of its five-word runs."""
+    """Per text its row, its words and the hashes of its pairs of words."""
     for row, data, offsets in chunks(texts):
         words, first = hashed_words(data, offsets)
         runs = shingles(words, WORDS) if len(words) >= WORDS else np.zeros(0, np.uint64)
@@ -66,16 +68,40 @@ def passages(places: list[int], size: int, n_words: int, slack: int) -> list[tup
     return out
 
 
+def _pair_counts(rows: DataFrame, pairs: np.ndarray) -> dict[int, int]:
+    """How often each of the sorted ``pairs`` (hashes) stands in the texts of ``rows``."""
+
+    def count(batches):
+        total = np.zeros(len(pairs), np.int64)
+        for batch in batches:
+            for _, _, runs in word_runs(batch.column("text")):
+                at = np.searchsorted(pairs, runs)
+                total += np.bincount(at[pairs[np.minimum(at, len(pairs) - 1)] == runs], minlength=len(pairs))
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["pair", "n"])
+
+    counts = dict.fromkeys(pairs.tolist(), 0)
+    if len(pairs):
+        sums = rows.select("text").mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n"))
+        counts |= {int(pairs[pair]): n for pair, n in sums.collect()}
+    return counts
+
+
 def _leaks_of_block(docs: DataFrame, items: list[tuple[int, str]], min_score: float) -> DataFrame:
     ids, item_words, item_runs = [i for i, _ in items], [], []
     for _, words, runs in word_runs(pa.array([text for _, text in items], pa.string())):
         item_words.append(words)
         item_runs.append(runs)
-    sizes = [len(r) for r in item_runs]
-    known = np.concatenate([np.zeros(0, np.uint64), *item_runs])
+    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
+    common = _pair_counts(rows, np.unique(np.concatenate([np.zeros(0, np.uint64), *item_runs])))
+    seeds = []
+    for words, runs in zip(item_words, item_runs):
+        needed = len(words) - math.ceil(min_score * len(words) - 1e-9) + 1
+        seeds.append(np.argsort([common[r] for r in runs.tolist()], kind="stable")[:needed].astype(np.int64))
+    known = np.concatenate([np.zeros(0, np.uint64), *[r[s] for r, s in zip(item_runs, seeds)]])
     order = np.argsort(known, kind="stable")
-    known, owner = known[order], np.repeat(np.arange(len(sizes)), sizes)[order]
-    place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, sizes)])[order]
+    known, owner = known[order], np.repeat(np.arange(len(seeds)), [len(s) for s in seeds])[order]
+    place = np.concatenate([np.zeros(0, np.int64), *seeds])[order]
 
     def possible_starts(runs: np.ndarray) -> dict[int, list[int]]:
         """Per item the places in a document where it would begin, judged by each shared run."""
@@ -113,7 +139,6 @@ def _leaks_of_block(docs: DataFrame, items: list[tuple[int, str]], min_score: fl
                     [c.split()[0] for c in LEAK.split(", ")],
                     [pa.array(c, pa.float64() if i == 3 else pa.int64()) for i, c in enumerate(zip(*out))])))
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     return rows.mapInArrow(score, LEAK)
 
 

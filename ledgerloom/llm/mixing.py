@@ -1,9 +1,10 @@
 """Mix the sources of a corpus by temperature.
 
 A source's weight is its share of all tokens to the power of an exponent. 1 keeps
-the corpus as it is, 0 gives all sources the same weight. The exponent is found
-by bisection, for a wanted entropy of the weights or for the flattest mixture in
-which no source repeats more often than a limit.
+the corpus as it is, 0 gives all sources the same weight, and more than 1 favours
+large ones. The exponent is found by bisection, for a wanted entropy of the weights
+or for the flattest mixture in which no source repeats more often than a limit. A
+wish that no exponent meets is an error.
 
 Each source then gets a budget of tokens and spends it in passes. Every pass is
 a new permutation: of blocks of documents, and of the documents in each block. A
@@ -27,6 +28,7 @@ from ledgerloom.llm.storage import saved
 
 BLOCK_ROWS = 10_000
 STEPS = 20
+MOST, TOLERANCE = 64.0, 1e-6
 
 
 def source_budgets(docs: DataFrame, entropy: float | None = None, max_repeats: float | None = None,
@@ -46,21 +48,26 @@ def source_budgets(docs: DataFrame, entropy: float | None = None, max_repeats: f
     share = F.col("tokens") / F.lit(tokens)
 
     def measured(exponent: float) -> tuple[float, float, float]:
+        """The sum of all powers, the budget and what is to be met: the entropy, or the passes over the smallest source."""
         power = F.pow(share, F.lit(exponent))
         total, logs = totals.agg(F.sum(power), F.sum(power * F.log(share))).first()
-        whole = budget or tokens * (most / tokens) ** (1 - exponent) * total
-        return total, math.log(total) - exponent * logs / total, whole / tokens * (least / tokens) ** (exponent - 1) / total
-
-    low, high = 0.0, 1.0
+        # Above 1 the smallest source is the one that is repeated least.
+        whole = budget or tokens * ((most if exponent <= 1 else least) / tokens) ** (1 - exponent) * total
+        repeats = whole / tokens * (least / tokens) ** (exponent - 1) / total
+        return total, whole, repeats if entropy is None else math.log(total) - exponent * logs / total
+
+    wanted, low, high = max_repeats if entropy is None else entropy, 0.0, 1.0
+    while entropy is not None and measured(high)[2] > wanted and high < MOST:
+        low, high = high, 2 * high
+    if measured(high)[2] > wanted + TOLERANCE or (entropy is not None and measured(0.0)[2] < wanted - TOLERANCE):
+        raise ValueError(f"no mixture of these sources has {'an entropy' if entropy is not None else 'repeats'} of {wanted}")
     for _ in range(STEPS):
         middle = (low + high) / 2
-        _, found, repeats = measured(middle)
-        if found > entropy if entropy is not None else repeats > max_repeats:
+        if measured(middle)[2] > wanted:
             low = middle
         else:
             high = middle
-    total = measured(high)[0]
-    whole = budget or tokens * (most / tokens) ** (1 - high) * total
+    total, whole, _ = measured(high)
     return totals.withColumn("weight", F.pow(share, F.lit(high)) / total).withColumn("budget", F.col("weight") * whole)
 
 

@@ -31,7 +31,7 @@ from ledgerloom.llm.storage import saved
 from ledgerloom.llm.text import BASE, mix, sorted_runs
 from ledgerloom.operators.common import top_n_per_key
 
-# Cosines are rounded to so many digits, so that multiples of a vector tie.
+# Cosines that agree to so many digits tie, such as those of multiples of a vector.
 DIGITS = 12
 TABLES, PROJECTIONS, WIDTH, PROBES = 4, 8, 3.0, 64
 ROW_BLOCK, QUERY_BLOCK = 8192, 1024
@@ -116,8 +116,8 @@ def compared(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
                 near = units @ vectors[q]
                 least = np.partition(near, -k)[-k] if len(near) > k else -np.inf
                 best = own[near >= least - 10 ** (1 - DIGITS) * length[q]]
-                score = np.round((vectors[best] * vectors[q]).sum(axis=1) / (length[best] * length[q]), DIGITS)
-                first = np.argsort(-score, kind="stable")[:k]
+                score = (vectors[best] * vectors[q]).sum(axis=1) / (length[best] * length[q])
+                first = np.argsort(-np.round(score, DIGITS), kind="stable")[:k]
                 found.append((np.full(len(first), classes[q]), classes[best[first]], lowest[best[first]], score[first]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["query", "class", "lowest", "score"])
 
@@ -158,9 +158,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probes:
     short = asked.join(found.groupBy("query").count().filter(F.col("count") > k), F.col("class") == F.col("query"), "left_anti")
     everywhere = [side.select(F.lit(0).cast("bigint").alias("bucket"), "class", "lowest", "vector") for side in (index, short)]
     found = found.unionByName(compared(*everywhere, k + 1)).groupBy("query", "class", "lowest").agg(F.max("score").alias("score"))
-    best = top_n_per_key(found, "query", [F.desc("score"), F.col("lowest"), F.col("class")], k + 1, "class_rank")
+    nearest = F.round("score", DIGITS).desc()
+    best = top_n_per_key(found, "query", [nearest, F.col("lowest"), F.col("class")], k + 1, "class_rank")
     pairs = (rows.filter("asks").select(F.col("vec_id").alias("query_id"), F.col("class").alias("query")).distinct()
              .join(best, "query").join(members.select("class", "vec_id"), "class")
              .filter(~F.col("vec_id").eqNullSafe(F.col("query_id"))))
-    return (top_n_per_key(pairs, ["query_id", "query"], [F.desc("score"), F.col("vec_id")], k)
+    return (top_n_per_key(pairs, ["query_id", "query"], [nearest, F.col("vec_id")], k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -39,6 +39,7 @@ def features(texts: pa.Array):
         words, first = hashed_words(data, offsets)
         pairs = mix(words[:-1] * np.uint64(BASE) + words[1:])
         again = np.concatenate(([0], words[1:] == words[:-1])).astype(np.uint64)[: len(words)]
+        again[first[:-1][first[:-1] < len(words)]] = 0
         again = mix(np.uint64(77) + 4 * again[:-2] + 2 * again[1:-1] + again[2:]) if len(words) > 2 else words[:0]
         start = np.arange(max(0, len(data) - 3))
         outline = StringHasher(OUTLINE[data])(start, start + 4)

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 SALTS = 32
 HIDDEN = r"(?is)<(script|style|head)\b.*?</\1\s*>|<!--.*?-->"
+BLANKS = " \t\x0b\x0c\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000"
 BLOCK_TAG = (r"(?i)</?(?:p|br|hr|li|ul|ol|dl|dt|dd|div|h[1-6]|table|tr|td|th|nav|article|section|header|footer|aside"
              r"|main|form|pre|blockquote|figure|body|html)\b[^>]*>")
 
@@ -29,7 +30,7 @@ def visible_lines(html: Column) -> Column:
     """The lines that a reader of the page sees: text between block tags, trimmed, without empty ones."""
     text = F.regexp_replace(F.coalesce(html, F.lit("")), HIDDEN, " ")
     text = F.regexp_replace(F.regexp_replace(text, BLOCK_TAG, "\n"), r"<[^>]*>", "")
-    return F.filter(F.transform(F.split(text, r"[\r\n]+"), lambda line: F.trim(line)), lambda line: line != "")
+    return F.filter(F.transform(F.split(text, r"[\r\n]+"), lambda line: F.btrim(line, F.lit(BLANKS))), lambda line: line != "")
 
 
 def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_line_pages: int = 3) -> DataFrame:
@@ -41,12 +42,11 @@ def drop_site_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_line_pag
     read = pages.select("page_id", F.lower(F.try_parse_url("url", F.lit("HOST"))).alias("host"),
                         visible_lines(F.col("html")).alias("lines"))
     keys = F.array_distinct(F.transform("lines", lambda line: F.xxhash64(line)))
-    # A null line stands for the page itself, so one aggregate gives both counts.
-    found = (read.filter("host is not null")
-             .select("host", F.explode(F.concat(F.array(F.lit(None).cast("bigint")), keys)).alias("line"))
-             .groupBy("host", "line").agg(F.count("*").alias("n")))
-    hosts = found.filter("line is null").select("host", F.col("n").alias("host_pages"))
-    frequent = (found.filter("line is not null").join(hosts, "host")
+    known = read.filter("host is not null")
+    # Counting pages needs their addresses only, so their text is not cleaned for it.
+    hosts = known.groupBy("host").agg(F.count("*").alias("host_pages"))
+    frequent = (known.select("host", F.explode(keys).alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+                .join(hosts, "host")
                 .filter((F.col("n") >= min_line_pages) & (F.col("n") > max_ratio * F.col("host_pages")))
                 .groupBy("host").agg(F.collect_list("line").alias("frequent")))
     salted = (hosts.join(frequent, "host", "left")

@@ -218,3 +218,68 @@ def test_empty_tables(docs):
     none = docs.filter("doc_id = -5")
     assert near_duplicates.near_duplicates(none).isEmpty() and repeated_passages.remove_repeats(none).isEmpty()
     assert sharding.shuffled_shards(none, 4).isEmpty() and mixing.mix_sources(none, max_repeats=2.0).isEmpty()
+
+
+def plain_alignment(item, text):
+    """The best score of an alignment of two lists of words: 1 for an equal word, -1 for any edit."""
+    best, above = 0, [0] * (len(text) + 1)
+    for a in item:
+        here = [0]
+        for j, b in enumerate(text):
+            here.append(max(0, above[j] + (1 if a == b else -1), above[j + 1] - 1, here[j] - 1))
+        above, best = here, max(best, *here)
+    return best
+
+
+def test_leaks_equal_an_alignment_of_all_pairs(spark):
+    rng, vocabulary = random.Random(11), [f"w{i}" for i in range(40)]
+    items = [[rng.choice(vocabulary) for _ in range(n)] for n in (1, 2, 3, 4, 4, 7, 12, 25, 50, 50)]
+    texts = [[rng.choice(vocabulary) for _ in range(rng.randint(0, 80))] for _ in range(30)]
+    for item in items * 6:
+        edited = []
+        for i, w in enumerate(item):
+            edit = rng.random() * rng.choice([1, 3, 30])
+            edited += ["x"] if edit < 0.1 else [] if edit < 0.2 else [w, "y"] if edit < 0.4 else [w]
+        texts.append([*rng.choices(vocabulary, k=9), *edited, *rng.choices(vocabulary, k=9)])
+    texts += [items[8], [w if i % 5 else "z" for i, w in enumerate(items[8])], [x for w in items[9] for x in (w, "z")][:100]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    frame = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.score for r in decontamination.find_leaks(docs, frame).collect()}
+    want = {(d, i): plain_alignment(item, text) / len(item) for i, item in enumerate(items) for d, text in enumerate(texts) if len(item) > 1}
+    assert got == {pair: score for pair, score in want.items() if score >= 0.6 - 1e-9}
+
+
+def test_scores_do_not_depend_on_the_other_texts(spark):
+    rng = random.Random(12)
+    rows = [(i, " ".join(rng.choice(["good", "fine", "same"] if i % 2 else ["bad", "poor", "same"]) for _ in range(rng.randint(1, 9))), i % 2)
+            for i in range(120)] + [(120, None, None), (121, "", None), (122, "same same same", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = quality.fit_quality(docs, docs.select("doc_id", "label"))
+    one = {r.doc_id: r.score for r in quality.score_quality(docs.coalesce(1), model).collect()}
+    assert one == {r.doc_id: r.score for r in quality.score_quality(docs.orderBy(docs.doc_id.desc()).repartition(7), model).collect()}
+    assert one[120] == one[121] and np.mean([(one[i] >= 0.5) == i % 2 for i in range(120)]) > 0.9
+
+
+def test_wanted_entropies_are_met_or_refused(spark):
+    docs = spark.createDataFrame([(i, "one", "abc"[(i >= 80) + (i >= 95)]) for i in range(100)], "doc_id long, text string, source string")
+    rows = docs.selectExpr("source", "1 as tokens")
+    for entropy in (0.3, 0.6, 1.0):
+        weights = np.array([r.weight for r in mixing.source_budgets(rows, entropy=entropy).collect()])
+        assert abs(-(weights * np.log(weights)).sum() - entropy) < 1e-3
+    for refused in ({"entropy": 1.5}, {"max_repeats": 2.0, "budget": 1000}):
+        with pytest.raises(ValueError):
+            mixing.source_budgets(rows, **refused)
+
+
+def test_menus_between_tabs_are_dropped(spark):
+    pages = spark.createDataFrame([(i, "http://site/x", f"<p>\t menu{' ' * i}\t</p>\n\t<p>text {i}\t</p>") for i in range(8)],
+                                  "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in site_lines.drop_site_boilerplate(pages).collect()} == {i: f"text {i}" for i in range(8)}
+
+
+def test_scores_are_exact_cosines(spark):
+    vectors = np.random.default_rng(13).normal(size=(40, 8))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for r in neighbours.nearest_neighbours(frame, frame.vec_id < 3).collect():
+        a, b = vectors[r.query_id], vectors[r.vec_id]
+        assert abs(r.score - a @ b / np.sqrt((a @ a) * (b @ b))) < 1e-15
