@@ -38,7 +38,7 @@ from ledgerloom.llm.text import sorted_runs
 BLOCK_CHARACTERS = 4 << 20
 TEXT_BYTES_PER_TASK, MOST_TASKS, BUCKETS_PER_TASK = 16 << 20, 1 << 12, 4
 CACHED_WORDS = 1_000_000
-TOKENS_PER_BATCH = 1 << 20
+TOKENS_PER_BATCH = 1 << 18
 # Python also splits at these four control characters, tokenizers do not.
 NOT_SPACE = re.compile(r"(?:[^\s]|[\x1c-\x1f])+")
 SEPARATORS = re.compile(r"[\x1c-\x1f]")
@@ -201,13 +201,22 @@ def decode_ids(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     """``encoded`` with ``text``, the pieces of its ``ids`` (array<int>) with a space between them; replaces such a column."""
     encoded, pieces = encoded.drop("text"), vocabulary(tokenizer_file)
 
+    def decoded(ids: pa.ListArray) -> pa.Array:
+        flat, owner = ids.flatten(), pc.list_parent_indices(ids).to_numpy()
+        found = pieces.take(pc.if_else(pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(pieces))), flat, None))
+        known = found.is_valid().to_numpy(zero_copy_only=False)
+        offsets = np.searchsorted(owner[known], np.arange(len(ids) + 1)).astype(np.int32)
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), found.drop_null()), " ")
+
     def run(batches):
         for batch in batches:
-            ids, owner = batch.column("ids"), pc.list_parent_indices(batch.column("ids")).to_numpy()
-            found = pieces.take(pc.if_else(pc.and_(pc.greater_equal(ids.flatten(), 0), pc.less(ids.flatten(), len(pieces))), ids.flatten(), None))
-            known = found.is_valid().to_numpy(zero_copy_only=False)
-            offsets = np.searchsorted(owner[known], np.arange(len(ids) + 1)).astype(np.int32)
-            texts = pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), found.drop_null()), " ")
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "text"])
+            # Spark fills batches by rows, however many ids they have.
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(batch.column("ids")), 0).to_numpy(), dtype=np.int64)
+            row = 0
+            while row < len(ends):
+                end = max(row + 1, int(np.searchsorted(ends, (ends[row - 1] if row else 0) + TOKENS_PER_BATCH, "right")))
+                part = batch.slice(row, end - row)
+                yield pa.RecordBatch.from_arrays([*part.columns, decoded(part.column("ids"))], [*part.schema.names, "text"])
+                row = end
 
     return encoded.mapInArrow(run, ", ".join(f"`{c}` {t}" for c, t in encoded.dtypes) + ", text string")
