@@ -3,8 +3,9 @@
 Each micro-batch runs the batch transfer job on its commands, in ``seq``
 order, starting from the balances and id counters left by the micro-batches
 before it. Everything a micro-batch writes lives under its own ``batch=<id>``
-folders (outcomes, transfers, audit rows, notifications, changed balances and
-the id counters after it), written in overwrite mode: when Spark replays a
+folders (outcomes, transfers, audit rows, notifications, all balances that moved
+so far and the id counters after it), so the next one reads a single snapshot. They are
+written in overwrite mode: when Spark replays a
 micro-batch after a restart it reads the same prior state and rewrites the
 same files, so nothing is lost or posted twice.
 """
@@ -30,24 +31,24 @@ class TransferSettlementStream:
         self.out = out_dir.rstrip("/")
         self.initial = transfer_commands.id_bases(wallet)
 
-    def _prior(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame, dict[str, int]]:
-        """Accounts and id counters as left by the micro-batches before ``batch_id``."""
+    def _prior(self, spark: SparkSession, batch_id: int) -> tuple[DataFrame | None, dict[str, int]]:
+        """Balances that moved since the start, and the id counters, as left by the micro-batches before ``batch_id``."""
         last = None
         if path_exists(spark, f"{self.out}/state/counters"):
             counters = spark.read.parquet(f"{self.out}/state/counters").filter(F.col("batch") < batch_id)
             last = counters.orderBy(F.col("batch").desc()).first()
         if last is None:
-            return self.wallet.accounts, dict(self.initial)
-        bases = {"transfer": last["transfer"], "audit": last["audit"], "notification": last["notification"]}
-        changes = (spark.read.parquet(f"{self.out}/state/balances").filter(F.col("batch") < batch_id)
-                   .groupBy("user_id").agg(F.max_by("balance", "batch").alias("_b")))
-        accounts = (self.wallet.accounts.join(changes, "user_id", "left")
-                    .withColumn("balance", F.coalesce("_b", "balance")).select(*self.wallet.accounts.columns))
-        return accounts, bases
+            return None, dict(self.initial)
+        return (spark.read.schema("user_id bigint, balance decimal(18,2)").parquet(f"{self.out}/state/balances/batch={last['batch']}"),
+                {name: last[name] for name in ("transfer", "audit", "notification")})
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        accounts, bases = self._prior(spark, batch_id)
+        before, bases = self._prior(spark, batch_id)
+        accounts = self.wallet.accounts
+        if before is not None:
+            accounts = (accounts.join(before.withColumnRenamed("balance", "_moved"), "user_id", "left")
+                        .withColumn("balance", F.coalesce("_moved", "balance")).select(*accounts.columns))
         wallet = self.wallet.replace(accounts=accounts)
         result = transfer_commands.apply_transfers(wallet, parse_commands(batch), bases)
         for name, df in (("outcomes", result.outcomes), ("transfers", result.appends["transfers"]),
@@ -58,6 +59,8 @@ class TransferSettlementStream:
                  .agg(F.max_by("new_balance", "audit_id").alias("balance"))
                  .join(accounts.select("account_id", "user_id"), "account_id")
                  .select("user_id", "balance"))
+        if before is not None:
+            moved = moved.unionByName(before.join(moved, "user_id", "left_anti"))
         moved.write.mode("overwrite").parquet(f"{self.out}/state/balances/batch={batch_id}")
         written = spark.read.parquet(f"{self.out}/transfers/batch={batch_id}")
         n = written.count()
