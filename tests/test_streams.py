@@ -69,13 +69,42 @@ def test_ingest_stream_keeps_each_transfer_once(spark, sf001, scratch):
     ledger_streams.ingest_transfers(spark, feed, sink, ck, max_files_per_trigger=1)
     _deliver(feed, table, pieces, 2, 4)
     ledger_streams.ingest_transfers(spark, feed, sink, ck, max_files_per_trigger=1)
-    got = spark.read.parquet(sink).drop("month")
+    _deliver(feed, "late", pieces, 0, 1)  # a file that comes again under a new name
+    os.rename(f"{feed}/late/part-0000.parquet", f"{feed}/{table}/part-0000-again.parquet")
+    clean = ledger_streams.ingest_transfers(spark, feed, sink, ck, max_files_per_trigger=1)
+    got = clean.read()
     want = read_wallet(spark, sf001, deduplicate=True).transfers
     assert got.count() == want.count()
     assert got.select("transfer_id").distinct().count() == got.count()
     assert got.exceptAll(want).count() == 0
 
 
+def _forget_last_commit(checkpoint: str, scratch: str) -> None:
+    """Make the last micro-batch run again, as if the job died right after writing it."""
+    last = max((n for n in os.listdir(f"{checkpoint}/commits") if n.isdigit()), key=int)
+    shutil.move(f"{checkpoint}/commits/{last}", f"{scratch}/commit-{last}")
+    if os.path.exists(f"{checkpoint}/commits/.{last}.crc"):
+        shutil.move(f"{checkpoint}/commits/.{last}.crc", f"{scratch}/commit-{last}.crc")
+
+
+def test_views_share_one_feed_without_keeping_ids(spark, sf0001, scratch):
+    table, pieces = _feed(sf0001, "transfers", 3)
+    raw, shared, ck = f"{scratch}/raw", f"{scratch}/shared", f"{scratch}/ck"
+    for start, stop in ((0, 2), (2, 3)):
+        _deliver(raw, table, pieces, start, stop)
+        ledger_streams.ingest_transfers(spark, raw, shared, ck)
+        flows = stream_jobs.stream_flow_summary(spark, raw, f"{scratch}/flows", feed=shared)
+        notes = stream_jobs.stream_notifications(spark, sf0001, f"{scratch}/notes", feed=shared)
+        _forget_last_commit(ck, scratch)  # the ingest repeats its last micro-batch in the next turn
+    ledger_streams.ingest_transfers(spark, raw, shared, ck)
+    again = stream_jobs.stream_flow_summary(spark, raw, f"{scratch}/flows", feed=shared)
+    want = jobs.flow_summary(spark, sf0001).join(flows.select("user_id"), "user_id", "left_semi")
+    assert _rows(again, ["user_id"]) == _rows(want.select(*again.columns), ["user_id"])
+    assert notes.count() == 2 * read_wallet(spark, sf0001, deduplicate=True).transfers.count()
+    state = f"{scratch}/notes/checkpoint/state"
+    assert not os.path.exists(state) or not os.listdir(state)
+
+
 def test_settlement_stream_equals_batch_after_restart(spark, sf001, scratch):
     table, pieces = _feed(sf001, "commands", 5, sort_by="seq")
     feed, out, ck = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/ck"
@@ -98,12 +127,7 @@ def test_replayed_micro_batch_changes_nothing(spark, sf001, scratch):
     stream = TransferSettlementStream(wallet, out)
     stream.run(spark, feed, ck, max_files_per_trigger=1)
     before = _rows(stream.read(spark), ["seq"])
-    # Forget that the last micro-batch committed, as if the job died right after writing it.
-    commits = sorted(os.listdir(f"{ck}/commits"), key=lambda n: int(n) if n.isdigit() else -1)
-    last = [n for n in commits if n.isdigit()][-1]
-    shutil.move(f"{ck}/commits/{last}", f"{scratch}/commit-{last}")
-    if os.path.exists(f"{ck}/commits/.{last}.crc"):
-        shutil.move(f"{ck}/commits/.{last}.crc", f"{scratch}/commit-{last}.crc")
+    _forget_last_commit(ck, scratch)
     stream.run(spark, feed, ck, max_files_per_trigger=1)
     assert _rows(stream.read(spark), ["seq"]) == before
 
