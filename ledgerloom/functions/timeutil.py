@@ -21,7 +21,11 @@ def as_date(value: str | dt.datetime | dt.date) -> dt.date:
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(value)
+    return dt.datetime.fromisoformat(value).date()
+
+
+def days_before(value: str | dt.datetime | dt.date, days: int) -> dt.datetime:
+    return as_datetime(value) - dt.timedelta(days=int(days))
 
 
 def ts_lit(value: str | dt.datetime | dt.date) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import cents
 from ledgerloom.functions.text import tag_key
 from ledgerloom.operators.batch import BatchResult
-from ledgerloom.operators.common import max_id, number_rows
+from ledgerloom.operators.common import number_rows
 from ledgerloom.sources.commands import of_kind
 from ledgerloom.sources.tables import Wallet
 from ledgerloom.session import checkpointed
@@ -41,7 +41,7 @@ def upsert_budgets(wallet: Wallet, parsed: DataFrame) -> BatchResult:
     fresh = joined.filter(existing["budget_id"].isNull()).select(
         per_key["user_id"].alias("user_id"), F.col("_first_tag").alias("tag"), F.col("_limit").alias("monthly_limit"),
         F.col("_created").alias("created_at"), F.col("_updated").alias("updated_at"), "_first_seq")
-    fresh = number_rows(fresh, "_first_seq", max_id(wallet.budgets, "budget_id"), "budget_id")
+    fresh = number_rows(fresh, "_first_seq", wallet.last_id("budgets"), "budget_id")
     table = updated.unionByName(fresh.select(*updated.columns)).select(*wallet.budgets.columns)
     outcomes = checked.select("seq", F.col("error_code").isNull().alias("ok"), "error_code")
     return BatchResult(outcomes=outcomes, snapshots={"budgets": table})

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.money import cents
 from ledgerloom.operators.batch import BatchResult, audit_rows, posted_transfers, transfer_notifications
-from ledgerloom.operators.common import max_id, number_rows
+from ledgerloom.operators.common import number_rows
 from ledgerloom.operators.settle import cents_to_money, settle, updated_accounts
 from ledgerloom.sources.commands import of_kind
 from ledgerloom.sources.tables import Wallet
@@ -43,9 +43,9 @@ def transfer_checks(parsed: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def id_bases(wallet: Wallet) -> dict[str, int]:
     """Largest existing ids; new rows are numbered densely after them."""
-    return {"transfer": max_id(wallet.transfers, "transfer_id"),
-            "audit": max_id(wallet.audit_logs, "audit_id"),
-            "notification": max_id(wallet.notifications, "notification_id")}
+    return {"transfer": wallet.last_id("transfers"),
+            "audit": wallet.last_id("audit_logs"),
+            "notification": wallet.last_id("notifications")}
 
 
 def apply_transfers(wallet: Wallet, parsed: DataFrame, bases: dict[str, int] | None = None) -> BatchResult:

@@ -7,12 +7,14 @@ others to rerun a report for another period.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerloom.functions.timeutil import as_date, days_before
 from ledgerloom.operators import budgets, ledger, notifications, recurring, requests, split_bills, stats, users
 from ledgerloom.operators import (budget_commands, notification_commands, recurring_commands, request_commands,
                                   split_bill_commands, transfer_commands, user_commands)
@@ -27,13 +29,18 @@ from ledgerloom.sources.tables import read_command_log, read_table, write_table
 from ledgerloom.sources.tables import Wallet, is_curated, read_wallet
 
 
-def load(spark: SparkSession, tables_dir: str) -> Wallet:
+def load(spark: SparkSession, tables_dir: str, since=None, until=None) -> Wallet:
     """The wallet under ``tables_dir`` with each transfer and audit row once.
 
     Raw tables get their copies removed here; tables written by
     ``ingest_wallet_tables`` already hold each row once and are read as they are.
+    A report on the period from ``since`` to ``until`` passes it on, so that only the
+    month folders of that period are listed and read.
     """
-    return read_wallet(spark, tables_dir, deduplicate=not is_curated(spark, tables_dir))
+    if not is_curated(spark, tables_dir):
+        return read_wallet(spark, tables_dir, deduplicate=True)
+    months = tuple(None if t is None else f"{as_date(t):%Y-%m}" for t in (since, until))
+    return read_wallet(spark, tables_dir, months=months)
 
 
 def for_users(view: Callable[..., DataFrame], wallet: Wallet, user_ids: Sequence[int], **parameters) -> DataFrame:
@@ -45,28 +52,28 @@ def for_users(view: Callable[..., DataFrame], wallet: Wallet, user_ids: Sequence
 # ---------------------------------------------------------------- statistics
 
 def flow_summary(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    return stats.flow_summary(load(spark, tables_dir), start, end)
+    return stats.flow_summary(load(spark, tables_dir, start, end), start, end)
 
 
 def spend_by_tag(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    return stats.spend_by_tag(load(spark, tables_dir), start, end)
+    return stats.spend_by_tag(load(spark, tables_dir, start, end), start, end)
 
 
 def income_by_tag(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    return stats.income_by_tag(load(spark, tables_dir), start, end)
+    return stats.income_by_tag(load(spark, tables_dir, start, end), start, end)
 
 
 def spend_by_counterparty(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    return stats.spend_by_counterparty(load(spark, tables_dir), start, end)
+    return stats.spend_by_counterparty(load(spark, tables_dir, start, end), start, end)
 
 
 def tag_share(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
-    return stats.tag_share(stats.spend_by_tag(load(spark, tables_dir), start, end))
+    return stats.tag_share(stats.spend_by_tag(load(spark, tables_dir, start, end), start, end))
 
 
 def trailing_stats(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-01 00:00:00",
                    days=(7, 30, 90)) -> DataFrame:
-    return stats.trailing_stats(load(spark, tables_dir), as_of, days)
+    return stats.trailing_stats(load(spark, tables_dir, since=days_before(as_of, max(days))), as_of, days)
 
 
 def monthly_spend_by_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,7 +102,7 @@ def tag_variants_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dormant_accounts(spark: SparkSession, tables_dir: str, as_of: str = "2025-01-01 00:00:00",
                      window_days: int = 90) -> DataFrame:
-    return stats.dormant_accounts(load(spark, tables_dir), as_of, window_days)
+    return stats.dormant_accounts(load(spark, tables_dir, until=as_of), as_of, window_days)
 
 
 # ------------------------------------------------------------ ledger views
@@ -139,15 +146,15 @@ def monthly_statements(spark: SparkSession, tables_dir: str, year: int = 2024) -
 # ------------------------------------------------------------------ budgets
 
 def budget_summary(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
-    return budgets.budget_summary(load(spark, tables_dir), year, month)
+    return budgets.budget_summary(load(spark, tables_dir, dt.date(year, month, 1), dt.date(year, month, 1)), year, month)
 
 
 def budget_status(spark: SparkSession, tables_dir: str, year: int = 2024, month: int = 12) -> DataFrame:
-    return budgets.budget_status(budgets.budget_summary(load(spark, tables_dir), year, month))
+    return budgets.budget_status(budgets.budget_summary(load(spark, tables_dir, dt.date(year, month, 1), dt.date(year, month, 1)), year, month))
 
 
 def budget_month_history(spark: SparkSession, tables_dir: str, year: int = 2024) -> DataFrame:
-    return budgets.budget_month_history(load(spark, tables_dir), year)
+    return budgets.budget_month_history(load(spark, tables_dir, dt.date(year, 1, 1), dt.date(year, 12, 31)), year)
 
 
 # ----------------------------------------------------------------- requests
@@ -497,4 +504,4 @@ def dashboard_for_users(spark: SparkSession, tables_dir: str, user_ids=(1, 2, 3,
 def statistics_for_users(spark: SparkSession, tables_dir: str, user_ids=(1, 2, 3, 4, 5, 6, 7, 8),
                          as_of: str = "2025-01-01 00:00:00", days=(7, 30, 90)) -> DataFrame:
     """The statistics screens of some users: totals, tags and recipients per trailing period."""
-    return stats.user_statistics(load(spark, tables_dir), user_ids, as_of, days)
+    return stats.user_statistics(load(spark, tables_dir, since=days_before(as_of, max(days))), user_ids, as_of, days)

@@ -15,6 +15,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerloom import schemas
 from ledgerloom.operators.common import max_id, number_rows
@@ -37,12 +38,21 @@ class Wallet:
     split_bills: DataFrame
     participants: DataFrame
     commands: DataFrame | None = None
+    # Largest id per table as stored with it; tables that were replaced since are not in it.
+    last_ids: dict[str, int] = dataclasses.field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def replace(self, **tables: DataFrame) -> "Wallet":
-        return dataclasses.replace(self, **tables)
+        kept = {name: last for name, last in self.last_ids.items() if name not in tables}
+        return dataclasses.replace(self, **tables, last_ids=kept)
+
+    def last_id(self, name: str) -> int:
+        """Largest id of a table, 0 if it is empty: the stored counter, or else a pass over its id column."""
+        if name in self.last_ids:
+            return self.last_ids[name]
+        return max_id(self.table(name), schemas.key_column(name))
 
     def deduplicated(self) -> "Wallet":
         """Keep one row per id in the at-least-once fact tables.
@@ -81,6 +91,7 @@ class Wallet:
 
 
 CURATED_MARKER = "_ledgerloom_curated"
+LAST_IDS = "_ledgerloom_last_ids"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -95,16 +106,36 @@ def is_curated(spark: SparkSession, root: str) -> bool:
     return path_exists(spark, f"{root.rstrip('/')}/{CURATED_MARKER}")
 
 
+def read_last_ids(spark: SparkSession, root: str) -> dict[str, int]:
+    """The id counters that the ingest job stored beside its tables, none for other folders."""
+    path = f"{root.rstrip('/')}/{LAST_IDS}"
+    if not path_exists(spark, path):
+        return {}
+    return {row["table_name"]: row["last_id"] for row in spark.read.parquet(path).collect()}
+
+
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of a table stored either as ``name.parquet`` or as a folder ``name``."""
     single = f"{root.rstrip('/')}/{name}.parquet"
     return single if path_exists(spark, single) else f"{root.rstrip('/')}/{name}"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one table with its declared schema; a mismatching file fails."""
-    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(spark, root, name))
-    return df.select(*schemas.TABLES[name].fieldNames())
+def read_table(spark: SparkSession, root: str, name: str, months: tuple[str | None, str | None] | None = None) -> DataFrame:
+    """Read one table with its declared schema; a mismatching file fails.
+
+    ``months`` (first and last, ``yyyy-MM``, None for no bound) leaves out the folders of
+    other months; it is only for tables that are stored by month.
+    """
+    schema = schemas.TABLES[name]
+    if months is None:
+        return spark.read.schema(schema).parquet(table_path(spark, root, name)).select(*schema.fieldNames())
+    df = spark.read.schema(T.StructType([*schema.fields, T.StructField("month", T.StringType())])).parquet(table_path(spark, root, name))
+    first, last = months
+    if first is not None:
+        df = df.filter(F.col("month") >= first)
+    if last is not None:
+        df = df.filter(F.col("month") <= last)
+    return df.select(*schema.fieldNames())
 
 
 def read_command_log(spark: SparkSession, root: str, log: str = "commands") -> DataFrame:
@@ -113,12 +144,12 @@ def read_command_log(spark: SparkSession, root: str, log: str = "commands") -> D
 
 
 def read_wallet(spark: SparkSession, root: str, deduplicate: bool = False,
-                with_commands: bool = True) -> Wallet:
-    """Read the wallet tables stored under ``root``."""
-    tables = {name: read_table(spark, root, name) for name in TABLE_NAMES
-              if name != "commands"}
+                with_commands: bool = True, months: tuple[str | None, str | None] | None = None) -> Wallet:
+    """Read the wallet tables stored under ``root``; ``months`` bounds those stored by month."""
+    tables = {name: read_table(spark, root, name, months if name in schemas.MONTH_PARTITIONED else None)
+              for name in TABLE_NAMES if name != "commands"}
     commands = read_table(spark, root, "commands") if with_commands else None
-    wallet = Wallet(commands=commands, **tables)
+    wallet = Wallet(commands=commands, last_ids=read_last_ids(spark, root), **tables)
     return wallet.deduplicated() if deduplicate else wallet
 
 

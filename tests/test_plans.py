@@ -2,10 +2,13 @@
 over a whole table, and time filters reach the Parquet scan."""
 
 import re
+import tempfile
 
 import pytest
 
+from ledgerloom import schemas
 from ledgerloom.plans import jobs
+from ledgerloom.sources.tables import read_wallet
 
 READ_JOBS = [
     "flow_summary", "spend_by_tag", "income_by_tag", "spend_by_counterparty", "tag_share", "trailing_stats",
@@ -48,3 +51,38 @@ def test_time_filters_reach_the_scan(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "transfers" in line]
     assert scans and all("PushedFilters: [IsNotNull(created_at)" in s for s in scans)
+
+
+@pytest.fixture(scope="module")
+def curated(spark, sf0001):
+    out = tempfile.mkdtemp(prefix="curated-", dir="/tmp")
+    jobs.ingest_wallet_tables(spark, sf0001, out)
+    return out
+
+
+@pytest.mark.parametrize("name, parameters, months", [
+    ("budget_summary", {"year": 2024, "month": 12}, {"2024-12"}),
+    ("spend_by_tag", {"start": "2024-03-31 12:00:00", "end": "2024-04-01"}, {"2024-03", "2024-04"}),
+    ("trailing_stats", {"as_of": "2025-01-01 00:00:00", "days": (7, 30)}, {"2024-12"}),
+    ("dormant_accounts", {"as_of": "2024-02-10 00:00:00"}, {"2024-01", "2024-02"}),
+])
+def test_reports_on_a_period_read_only_its_months(spark, sf0001, curated, name, parameters, months):
+    report = getattr(jobs, name)(spark, curated, **parameters)
+    scans = [line for line in _plan(report).splitlines() if "FileScan parquet" in line and f"{curated}/transfers" in line]
+    assert scans
+    for scan in scans:
+        (filters,) = re.findall(r"PartitionFilters: \[(.*?)\], PushedFilters", scan)
+        bounds = re.findall(r"month#\d+ (>=|<=) (\d{4}-\d\d)", filters)
+        stored = {f"2024-{m:02d}" for m in range(1, 13)}
+        assert {m for m in stored if all(m >= b if op == ">=" else m <= b for op, b in bounds)} == months
+    raw = getattr(jobs, name)(spark, sf0001, **parameters)
+    assert report.exceptAll(raw).count() == 0 and raw.exceptAll(report).count() == 0
+
+
+def test_new_rows_are_numbered_from_stored_counters(spark, sf0001, curated):
+    wallet, raw = read_wallet(spark, curated), read_wallet(spark, sf0001)
+    assert not raw.last_ids
+    for name in schemas.TABLES:
+        assert wallet.last_ids[name] == wallet.last_id(name) == raw.last_id(name) > 0
+    shorter = wallet.replace(budgets=wallet.budgets.filter("budget_id < 0"))
+    assert shorter.last_id("budgets") == 0 and "users" in shorter.last_ids
