@@ -2,7 +2,7 @@
 
 Rules are data. All that a row can break by itself, and ids shared by rows that
 differ, come from one pass over each table; all references are looked up in one
-anti join, and all keys that must be unique in one group-by. Every offending row
+join, and all keys that must be unique in one group-by. Every offending row
 is reported by its first column; exact copies of a row are not duplicate-id
 violations.
 """
@@ -111,7 +111,10 @@ def _own_violations(df: DataFrame, name: str) -> DataFrame:
 
 
 def _missing_references(wallet: Wallet) -> DataFrame:
-    """Rows with an id that its table lacks; all references are looked up in one anti join."""
+    """Rows with an id that its table lacks; all references are looked up in one join.
+
+    An anti join would be planned once per referring table, each with its own scan of all known ids.
+    """
     asked = []
     for name in dict.fromkeys(table for table, *_ in REFERENCES):
         ids = F.array(*[F.struct(F.lit(target).alias("target"), F.col(column).cast("bigint").alias("id"))
@@ -119,10 +122,11 @@ def _missing_references(wallet: Wallet) -> DataFrame:
         asked.append(wallet.table(name).select(F.lit(name).alias("table_name"), F.lit("missing_ref").alias("constraint_name"),
                                                F.col(key_column(name)).cast("bigint").alias("key_value"), F.inline(ids))
                      .filter("id is not null"))
-    known = [wallet.table(target).select(F.lit(target).alias("target"), F.col(column).cast("bigint").alias("id"))
+    known = [wallet.table(target).select(F.lit(target).alias("target"), F.col(column).cast("bigint").alias("id"), F.lit(True).alias("_known"))
              for target, column in dict.fromkeys((target, column) for *_, target, column in REFERENCES)]
     return (reduce(DataFrame.unionByName, asked)
-            .join(reduce(DataFrame.unionByName, known), ["target", "id"], "left_anti").drop("target", "id"))
+            .join(reduce(DataFrame.unionByName, known), ["target", "id"], "left")
+            .filter("_known is null").drop("target", "id", "_known"))
 
 
 def _repeated_keys(wallet: Wallet) -> DataFrame:
@@ -140,7 +144,7 @@ def _repeated_keys(wallet: Wallet) -> DataFrame:
         for name, keys in specs]).filter(~F.exists("shared", lambda k: k.isNull()))
     repeated = (rows.groupBy("table_name", "shared").agg(F.min("key_value").alias("_lo"), F.max("key_value").alias("_hi"))
                 .filter("_lo != _hi"))
-    return rows.join(repeated, ["table_name", "shared"], "left_semi").drop("shared")
+    return rows.join(repeated.drop("_lo", "_hi"), ["table_name", "shared"]).drop("shared")
 
 
 def constraint_report(wallet: Wallet) -> DataFrame:

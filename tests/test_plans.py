@@ -53,6 +53,11 @@ def test_time_filters_reach_the_scan(spark, sf0001, name):
     assert scans and all("PushedFilters: [IsNotNull(created_at)" in s for s in scans)
 
 
+def test_constraint_report_looks_up_all_references_at_once(spark, sf0001):
+    # Ten tables: one pass each for their own rules, nine for references, four known id lists, two per unique key.
+    assert _plan(jobs.constraint_report(spark, sf0001)).count("FileScan parquet") <= 10 + 9 + 4 + 2 * 4
+
+
 @pytest.fixture(scope="module")
 def curated(spark, sf0001):
     out = tempfile.mkdtemp(prefix="curated-", dir="/tmp")
