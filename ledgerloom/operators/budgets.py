@@ -11,6 +11,7 @@ transfer.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from ledgerloom.functions.money import sum_money
 from ledgerloom.functions.text import tag_key
 from ledgerloom.functions.timeutil import ts_lit
+from ledgerloom.operators.common import SENT
+from ledgerloom.operators.monthly_sums import TICK, tag_rows
 from ledgerloom.sources.tables import Wallet
 
 OVERALL = "Overall"
@@ -29,19 +32,14 @@ def _spend_key() -> Column:
     return F.coalesce(tag_key("tag"), F.lit(UNCATEGORIZED_KEY))
 
 
-def _spending(transfers: DataFrame, by_month: bool) -> DataFrame:
-    """Spending per (user, [month,] key) plus overall rows with key NULL.
+def _spending(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Spending per ``group`` and key plus overall rows with key NULL.
 
-    Each transfer is exploded into its own key and the overall key (NULL), so
-    one scan and one map-side-combined aggregation give both.
+    Each of the ``rows`` (transfers or sums of them) is exploded into its own key and the
+    overall key (NULL), so one scan and one map-side-combined aggregation give both.
     """
-    group = [F.col("sender_user_id").alias("user_id")]
-    if by_month:
-        group.append(F.trunc(F.col("created_at").cast("date"), "month").alias("month"))
     keys = F.explode(F.array(_spend_key(), F.lit(None).cast("string"))).alias("key")
-    return (transfers.select(*group, "amount", keys)
-            .groupBy(*[c for c in ("user_id", "month") if by_month or c == "user_id"], "key")
-            .agg(sum_money("amount").alias("spent")))
+    return rows.select(*group, "amount", keys).groupBy(*group, "key").agg(sum_money("amount").alias("spent"))
 
 
 def percent_used(spent: Column, limit: Column) -> Column:
@@ -65,7 +63,7 @@ def budget_summary(wallet: Wallet, year: int, month: int) -> DataFrame:
     """Every budget's spending in the half-open month against its limit."""
     start, end = _month_bounds(year, month)
     t = wallet.transfers.filter((F.col("created_at") >= ts_lit(start)) & (F.col("created_at") < ts_lit(end)))
-    spend = _spending(t, by_month=False)
+    spend = _spending(t.withColumnRenamed("sender_user_id", "user_id"), ["user_id"])
     b = wallet.budgets.withColumn("key", tag_key("tag"))
     joined = b.join(spend, (b["user_id"] == spend["user_id"]) & b["key"].eqNullSafe(spend["key"]), "left")
     rank_w = Window.partitionBy("user_id").orderBy(F.col("tag").isNotNull(), F.lower("tag"), "budget_id")
@@ -125,9 +123,7 @@ FROM s
 
 def budget_month_history(wallet: Wallet, year: int = 2024) -> DataFrame:
     """Every budget's spending, percent used and band in each month of ``year``."""
-    start, end = dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1)
-    t = wallet.transfers.filter((F.col("created_at") >= ts_lit(start)) & (F.col("created_at") < ts_lit(end)))
-    spend = _spending(t, by_month=True)
+    spend = _spending(tag_rows(wallet, SENT, dt.datetime(year, 1, 1), dt.datetime(year + 1, 1, 1) - TICK), ["user_id", "month"])
     months = F.sequence(F.lit(f"{year}-01-01").cast("date"), F.lit(f"{year}-12-01").cast("date"),
                         F.expr("INTERVAL 1 MONTH"))
     grid = (wallet.budgets.select("budget_id", "user_id", "monthly_limit", tag_key("tag").alias("key"))

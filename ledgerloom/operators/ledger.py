@@ -16,6 +16,7 @@ from ledgerloom.functions.money import sum_money
 from ledgerloom.functions.timeutil import ts_lit
 from ledgerloom.operators.common import (RECEIVED, SENT, global_positions, legs, rank_within,
                                         running_sum_within, top_n_per_key, users_with_zero)
+from ledgerloom.operators.monthly_sums import tag_rows
 from ledgerloom.sources.tables import Wallet
 
 BALANCE_UPDATED = "BALANCE_UPDATED"
@@ -268,9 +269,8 @@ def monthly_statements(wallet: Wallet, year: int = 2024) -> DataFrame:
     then form a tiny running sum.
     """
     first = dt.date(year, 1, 1)
-    month = F.trunc(F.col("created_at").cast("date"), "month")
-    per_month = (legs(wallet.transfers)
-                 .groupBy("user_id", month.alias("month"))
+    per_month = (tag_rows(wallet)
+                 .groupBy("user_id", "month")
                  .agg(sum_money(F.when(F.col("direction") == SENT, F.col("amount"))).alias("sent"),
                       sum_money(F.when(F.col("direction") == RECEIVED, F.col("amount"))).alias("received")))
     totals = (per_month.groupBy("user_id")

@@ -19,24 +19,16 @@ from ledgerloom.functions.money import sum_money
 from ledgerloom.functions.text import tag_key
 from ledgerloom.functions.timeutil import ts_lit
 from ledgerloom.operators.common import RECEIVED, SENT, legs, rank_within, users_with_zero
+from ledgerloom.operators.monthly_sums import pair_rows, tag_rows
 from ledgerloom.session import checkpointed
 from ledgerloom.sources.tables import Wallet
 
 UNCATEGORIZED = "Uncategorized"
 
 
-def _bounded(transfers: DataFrame, start, end) -> DataFrame:
-    if start is not None:
-        transfers = transfers.filter(F.col("created_at") >= ts_lit(start))
-    if end is not None:
-        transfers = transfers.filter(F.col("created_at") <= ts_lit(end))
-    return transfers
-
-
 def flow_summary(wallet: Wallet, start=None, end=None) -> DataFrame:
     """Total sent, received and net flow per user, zeros for idle users."""
-    t = _bounded(wallet.transfers, start, end)
-    per_user = (legs(t).groupBy("user_id")
+    per_user = (tag_rows(wallet, start=start, end=end).groupBy("user_id")
                 .agg(sum_money(F.when(F.col("direction") == SENT, F.col("amount"))).alias("total_sent"),
                      sum_money(F.when(F.col("direction") == RECEIVED, F.col("amount"))).alias("total_received")))
     out = users_with_zero(wallet.users, per_user, ["total_sent", "total_received"])
@@ -57,13 +49,12 @@ GROUP BY u.user_id
 """
 
 
-def _by_tag(transfers: DataFrame, party: str) -> DataFrame:
-    grouped = (transfers
-               .withColumn("_key", tag_key("tag"))
-               .groupBy(F.col(party).alias("user_id"), "_key")
+def _by_tag(rows: DataFrame) -> DataFrame:
+    grouped = (rows
+               .groupBy("user_id", tag_key("tag").alias("_key"))
                .agg(F.min("tag").alias("_raw"),
                     sum_money("amount").alias("total"),
-                    F.count(F.lit(1)).alias("transfer_count")))
+                    F.sum("transfer_count").alias("transfer_count")))
     labelled = (grouped
                 .withColumn("untagged", F.col("_key").isNull())
                 .withColumn("tag", F.coalesce(F.col("_raw"), F.lit(UNCATEGORIZED))))
@@ -75,12 +66,12 @@ def _by_tag(transfers: DataFrame, party: str) -> DataFrame:
 
 def spend_by_tag(wallet: Wallet, start=None, end=None) -> DataFrame:
     """Outgoing total and count per sender and tag; untagged kept apart."""
-    return _by_tag(_bounded(wallet.transfers, start, end), "sender_user_id")
+    return _by_tag(tag_rows(wallet, SENT, start, end))
 
 
 def income_by_tag(wallet: Wallet, start=None, end=None) -> DataFrame:
     """Incoming total and count per recipient and the sender's tag."""
-    return _by_tag(_bounded(wallet.transfers, start, end), "recipient_user_id")
+    return _by_tag(tag_rows(wallet, RECEIVED, start, end))
 
 
 def _by_tag_sql(party: str) -> str:
@@ -102,7 +93,7 @@ INCOME_BY_TAG_SQL = _by_tag_sql("recipient_user_id")
 
 def spend_by_counterparty(wallet: Wallet, start=None, end=None) -> DataFrame:
     """Outgoing total per (sender, recipient) with the recipient's name."""
-    pairs = (_bounded(wallet.transfers, start, end)
+    pairs = (pair_rows(wallet, start, end)
              .groupBy(F.col("sender_user_id").alias("user_id"), "recipient_user_id")
              .agg(sum_money("amount").alias("total")))
     names = wallet.users.select(F.col("user_id").alias("recipient_user_id"),
@@ -267,12 +258,10 @@ UNION ALL SELECT user_id, days, section, CAST(row_number() OVER (PARTITION BY us
 
 def monthly_spend_by_tag(wallet: Wallet) -> DataFrame:
     """Outgoing spending per sender, calendar month and tag (variants merged)."""
-    grouped = (wallet.transfers
-               .groupBy(F.col("sender_user_id").alias("user_id"),
-                        F.trunc(F.col("created_at").cast("date"), "month").alias("month"),
-                        tag_key("tag").alias("_key"))
+    grouped = (tag_rows(wallet, SENT)
+               .groupBy("user_id", "month", tag_key("tag").alias("_key"))
                .agg(F.min("tag").alias("_raw"), sum_money("amount").alias("total"),
-                    F.count(F.lit(1)).alias("transfer_count")))
+                    F.sum("transfer_count").alias("transfer_count")))
     return grouped.select("user_id", "month",
                           F.coalesce("_raw", F.lit(UNCATEGORIZED)).alias("tag"),
                           F.col("_key").isNull().alias("untagged"), "total", "transfer_count")
@@ -309,8 +298,8 @@ FROM t GROUP BY 1
 
 def top_recipients(wallet: Wallet, k: int = 100) -> DataFrame:
     """The k users receiving the most money, with their share of all value."""
-    per = (wallet.transfers.groupBy(F.col("recipient_user_id").alias("user_id"))
-           .agg(sum_money("amount").alias("received"), F.count(F.lit(1)).alias("transfer_count"))
+    per = (tag_rows(wallet, RECEIVED).groupBy("user_id")
+           .agg(sum_money("amount").alias("received"), F.sum("transfer_count").alias("transfer_count"))
            .transform(checkpointed))
     grand_total = per.agg(F.sum("received")).first()[0]
     order = [F.col("received").desc(), F.col("user_id").asc()]
@@ -337,14 +326,17 @@ FROM k LEFT JOIN users u ON u.user_id = k.user_id WHERE rnk <= 100
 
 def pair_net_positions(wallet: Wallet) -> DataFrame:
     """Totals each way and the net between every pair of users who transferred."""
-    t = wallet.transfers
     forward = F.col("sender_user_id") < F.col("recipient_user_id")
-    return (t.groupBy(F.least("sender_user_id", "recipient_user_id").alias("user_a"),
+
+    def count(way: Column) -> Column:
+        return F.coalesce(F.sum(F.when(way, F.col("transfer_count"))), F.lit(0))
+
+    return (pair_rows(wallet).groupBy(F.least("sender_user_id", "recipient_user_id").alias("user_a"),
                       F.greatest("sender_user_id", "recipient_user_id").alias("user_b"))
             .agg(sum_money(F.when(forward, F.col("amount"))).alias("a_to_b"),
                  sum_money(F.when(~forward, F.col("amount"))).alias("b_to_a"),
-                 F.count_if(forward).alias("a_to_b_count"),
-                 F.count_if(~forward).alias("b_to_a_count"))
+                 count(forward).alias("a_to_b_count"),
+                 count(~forward).alias("b_to_a_count"))
             .withColumn("net", (F.col("a_to_b") - F.col("b_to_a")).cast("decimal(18,2)"))
             .withColumn("reciprocal", (F.col("a_to_b_count") > 0) & (F.col("b_to_a_count") > 0)))
 

@@ -151,6 +151,13 @@ MONTH_PARTITIONED = {
     "notifications": "created_at",
 }
 
+# Monthly sums of transfers (``operators/monthly_sums.py``), partitioned by the first day of the month.
+_SUMS = (("amount", T.DecimalType(28, 2)), ("transfer_count", T.LongType()), ("month", T.DateType()))
+MONTHLY_SUMS: dict[str, T.StructType] = {
+    "by_tag": _struct(("user_id", T.LongType()), ("direction", T.StringType()), ("tag", T.StringType()), *_SUMS),
+    "by_pair": _struct(("sender_user_id", T.LongType()), ("recipient_user_id", T.LongType()), *_SUMS),
+}
+
 
 def key_column(table: str) -> str:
     """The primary-key column of a table (its first column)."""

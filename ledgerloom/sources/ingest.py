@@ -8,7 +8,9 @@ the target folder, so a rerun on the same input gives the same tables. A
 marker folder (holding the load report) tells later jobs that the fact tables
 hold each row once, so reports on curated tables skip the copy-removal
 shuffle. The largest id of each table is stored beside it, where batches of commands
-take the numbers of their new rows from.
+take the numbers of their new rows from. So are monthly sums of the transfers, which
+reports on long histories read instead of them. A run that ended early must be repeated
+before the tables are read.
 """
 
 from __future__ import annotations
@@ -17,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom import schemas
-from ledgerloom.sources.tables import (CURATED_MARKER, LAST_IDS, TABLE_NAMES, check_schema, read_table, table_path,
+from ledgerloom.operators.monthly_sums import monthly_sums
+from ledgerloom.sources.tables import (CURATED_MARKER, LAST_IDS, MONTHLY_SUMS, TABLE_NAMES, check_schema, read_table, table_path,
                                       write_table)
 
 
@@ -39,6 +42,9 @@ def ingest_wallet_tables(spark: SparkSession, raw_dir: str, curated_dir: str) ->
         report, "table_name string, rows_read bigint, rows_written bigint, copies_dropped bigint")
     (spark.createDataFrame(last_ids, "table_name string, last_id bigint").coalesce(1)
      .write.mode("overwrite").parquet(f"{curated_dir.rstrip('/')}/{LAST_IDS}"))
+    for name, sums in monthly_sums(read_table(spark, curated_dir, "transfers")).items():
+        (sums.repartitionByRange("month", sums.columns[1]).write.mode("overwrite").partitionBy("month")
+         .parquet(f"{curated_dir.rstrip('/')}/{MONTHLY_SUMS}/{name}"))
     # The marker tells readers that copies are gone, so reports skip removing them.
     result.coalesce(1).write.mode("overwrite").parquet(f"{curated_dir.rstrip('/')}/{CURATED_MARKER}")
     return result

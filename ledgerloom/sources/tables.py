@@ -40,13 +40,16 @@ class Wallet:
     commands: DataFrame | None = None
     # Largest id per table as stored with it; tables that were replaced since are not in it.
     last_ids: dict[str, int] = dataclasses.field(default_factory=dict)
+    # Stored monthly sums of the transfers, none if the transfers were replaced since.
+    sums: dict[str, DataFrame] = dataclasses.field(default_factory=dict)
 
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
 
     def replace(self, **tables: DataFrame) -> "Wallet":
         kept = {name: last for name, last in self.last_ids.items() if name not in tables}
-        return dataclasses.replace(self, **tables, last_ids=kept)
+        sums = {} if "transfers" in tables else self.sums
+        return dataclasses.replace(self, **tables, last_ids=kept, sums=sums)
 
     def last_id(self, name: str) -> int:
         """Largest id of a table, 0 if it is empty: the stored counter, or else a pass over its id column."""
@@ -77,13 +80,16 @@ class Wallet:
         def either(df: DataFrame, *parties: str) -> DataFrame:
             return df.filter(reduce(Column.__or__, [F.col(p).isin(user_ids) for p in parties]))
 
+        parties = {"by_tag": ("user_id",), "by_pair": ("sender_user_id", "recipient_user_id")}
+        sums = {name: either(rows, *parties[name]) for name, rows in self.sums.items()}
         accounts = [r[0] for r in either(self.accounts, "user_id").select("account_id").collect()]
-        return self.replace(
+        mine = self.replace(
             transfers=either(self.transfers, "sender_user_id", "recipient_user_id"),
             audit_logs=self.audit_logs.filter(F.col("account_id").isin(accounts)),
             budgets=either(self.budgets, "user_id"), notifications=either(self.notifications, "user_id"),
             recurring=either(self.recurring, "sender_user_id", "recipient_user_id"),
             requests=either(self.requests, "requester_user_id", "payer_user_id"))
+        return dataclasses.replace(mine, sums=sums)
 
     @property
     def spark(self) -> SparkSession:
@@ -92,6 +98,7 @@ class Wallet:
 
 CURATED_MARKER = "_ledgerloom_curated"
 LAST_IDS = "_ledgerloom_last_ids"
+MONTHLY_SUMS = "_ledgerloom_monthly_sums"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -114,6 +121,14 @@ def read_last_ids(spark: SparkSession, root: str) -> dict[str, int]:
     return {row["table_name"]: row["last_id"] for row in spark.read.parquet(path).collect()}
 
 
+def read_sums(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The monthly sums that the ingest job stored beside its tables, none for other folders."""
+    path = f"{root.rstrip('/')}/{MONTHLY_SUMS}"
+    if not path_exists(spark, path):
+        return {}
+    return {name: spark.read.schema(schema).parquet(f"{path}/{name}") for name, schema in schemas.MONTHLY_SUMS.items()}
+
+
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of a table stored either as ``name.parquet`` or as a folder ``name``."""
     single = f"{root.rstrip('/')}/{name}.parquet"
@@ -149,7 +164,7 @@ def read_wallet(spark: SparkSession, root: str, deduplicate: bool = False,
     tables = {name: read_table(spark, root, name, months if name in schemas.MONTH_PARTITIONED else None)
               for name in TABLE_NAMES if name != "commands"}
     commands = read_table(spark, root, "commands") if with_commands else None
-    wallet = Wallet(commands=commands, last_ids=read_last_ids(spark, root), **tables)
+    wallet = Wallet(commands=commands, last_ids=read_last_ids(spark, root), sums=read_sums(spark, root), **tables)
     return wallet.deduplicated() if deduplicate else wallet
 
 
