@@ -35,6 +35,8 @@ from ledgerloom.operators.common import top_n_per_key
 DIGITS = 12
 TABLES, PROJECTIONS, WIDTH, PROBES = 4, 8, 3.0, 64
 ROW_BLOCK, QUERY_BLOCK = 8192, 1024
+# Queries that are compared with all vectors meet them in so many parts.
+PARTS = 64
 
 
 def probing_order(below: np.ndarray, probes: int) -> list[np.ndarray]:
@@ -124,7 +126,8 @@ def compared(rows: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def blocks(side: DataFrame, name: str, most: int) -> DataFrame:
         return side.groupBy("bucket").agg(F.ceil(F.count("*") / most).cast("int").alias(name))
 
-    cut = blocks(rows, "row_blocks", ROW_BLOCK).join(blocks(queries, "query_blocks", QUERY_BLOCK), "bucket")
+    # Merge joins: Spark cannot foresee how many buckets a query visits, and would send all visits through the driver.
+    cut = blocks(rows, "row_blocks", ROW_BLOCK).join(blocks(queries, "query_blocks", QUERY_BLOCK).hint("merge"), "bucket").hint("merge")
 
     def placed(side: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
         here, there = F.pmod(F.xxhash64("class"), own).cast("int"), F.explode(F.sequence(F.lit(0), F.col(other) - 1))
@@ -156,7 +159,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probes:
     found = saved(compared(in_buckets(index, size, 1, seed), in_buckets(asked, size, probes, seed), k + 1)
                   .groupBy("query", "class", "lowest").agg(F.max("score").alias("score")), "found-vectors")
     short = asked.join(found.groupBy("query").count().filter(F.col("count") > k), F.col("class") == F.col("query"), "left_anti")
-    everywhere = [side.select(F.lit(0).cast("bigint").alias("bucket"), "class", "lowest", "vector") for side in (index, short)]
+    own, every = F.pmod("class", F.lit(PARTS)), F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(PARTS - 1).cast("bigint")))
+    everywhere = [side.select(part.alias("bucket"), "class", "lowest", "vector")
+                  for side, part in ((index, own), (short, every))]
     found = found.unionByName(compared(*everywhere, k + 1)).groupBy("query", "class", "lowest").agg(F.max("score").alias("score"))
     nearest = F.round("score", DIGITS).desc()
     best = top_n_per_key(found, "query", [nearest, F.col("lowest"), F.col("class")], k + 1, "class_rank")

@@ -176,6 +176,15 @@ def test_quality_on_held_out_texts(spark):
     assert np.mean([(r.score >= 0.5) == r.label for r in scored]) > 0.95
 
 
+def test_bucket_visits_are_not_broadcast(spark):
+    rng = np.random.default_rng(1)
+    classes = spark.createDataFrame([(i, i, v) for i, v in enumerate(rng.normal(size=(300, 8)).tolist())],
+                                    "class long, lowest long, vector array<double>")
+    found = neighbours.compared(neighbours.in_buckets(classes, 8, 1, 0), neighbours.in_buckets(classes.filter("class < 9"), 8, 64, 0), 3)
+    assert {r["query"] for r in found.collect()} == set(range(9))
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_nearest_neighbours(spark):
     rng = np.random.default_rng(7)
     vectors = rng.normal(size=(300, 8))
