@@ -61,3 +61,21 @@ def test_budgets_created_by_the_log_can_be_deleted_by_it(spark):
         (True, None, "created", 11), (True, None, "deleted", 11), (True, None, "created", 12), (False, 56001, None, None),
         (False, 56001, None, None), (True, None, "updated", 12), (True, None, "deleted", 12), (True, None, "created", 13)]
     assert sorted((r.budget_id, r.monthly_limit) for r in table.collect()) == [(10, money(9)), (13, money(8))]
+
+
+def test_long_chains_of_recreated_budgets_take_no_more_jobs(spark, monkeypatch):
+    def log(n):
+        rows = [("budget_upsert", 3, {"tag": "Rent", "monthlyLimit": 1}), ("budget_upsert", 1, {"tag": "Food", "monthlyLimit": 5})]
+        for i in range(n):
+            rows += [("budget_delete", 1, {"budgetId": 12 + i}), ("budget_upsert", 1, {"tag": "food", "monthlyLimit": 6 + i})]
+        w = wallet(spark, budgets=[(10, 2, "Rent", money(9), T0, T0)],
+                   commands=[command(i, kind, user, json.dumps(body)) for i, (kind, user, body) in enumerate(rows)])
+        table, outcomes = command_log.replay_budgets(w, parse_commands(w.commands))
+        return [r.budget_id for r in outcomes.orderBy("seq").collect()], sorted(r.budget_id for r in table.collect())
+
+    want = [11, 12, *[12 + (i + 1) // 2 for i in range(24)]], [10, 11, 24]
+    folds, fold = [], command_log._fold_budgets
+    monkeypatch.setattr(command_log, "_fold_budgets", lambda *a: folds.append(1) or fold(*a))
+    assert log(12) == want and len(folds) == 2
+    monkeypatch.setattr(command_log, "BUDGET_EVENTS", 7)
+    assert log(12) == want and len(folds) == 7
