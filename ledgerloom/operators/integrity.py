@@ -1,8 +1,8 @@
 """Data-quality report of the wallet tables against the source schema's rules.
 
 Rules are data. All that a row can break by itself, and ids shared by rows that
-differ, come from one pass over each table; all references are looked up in one
-join, and all keys that must be unique in one group-by. Every offending row
+differ, come from one pass over each table; all ids referred to are looked up
+once each in one join, and all keys that must be unique in one group-by. Every offending row
 is reported by its first column; exact copies of a row are not duplicate-id
 violations.
 """
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import tag_key, utf16_length
 from ledgerloom.schemas import TABLES, key_column
+from ledgerloom.session import checkpointed
 from ledgerloom.sources.tables import Wallet
 
 WALLET_TABLES = ("users", "accounts", "transfers", "audit_logs", "budgets", "notifications", "recurring",
@@ -87,6 +88,10 @@ WIDTHS = (
 )
 
 
+# So many lacking ids are sent to every machine.
+FEW_IDS = 100_000
+
+
 def _broken_rules(name: str, columns: list[str]) -> dict[str, Column]:
     """What a row of table ``name`` can break without a look at other rows."""
     rules = {"not_null": [F.col(c).isNull() for c in columns if c not in NULLABLE.get(name, ())],
@@ -110,23 +115,36 @@ def _own_violations(df: DataFrame, name: str) -> DataFrame:
     return per_id.select(F.lit(name).alias("table_name"), F.explode(found).alias("constraint_name"), "key_value")
 
 
-def _missing_references(wallet: Wallet) -> DataFrame:
-    """Rows with an id that its table lacks; all references are looked up in one join.
-
-    An anti join would be planned once per referring table, each with its own scan of all known ids.
-    """
+def _references(wallet: Wallet) -> DataFrame:
+    """``table_name``, ``key_value``, ``target`` and ``id``: every id by which a row refers to another table."""
     asked = []
     for name in dict.fromkeys(table for table, *_ in REFERENCES):
         ids = F.array(*[F.struct(F.lit(target).alias("target"), F.col(column).cast("bigint").alias("id"))
                         for table, column, target, _ in REFERENCES if table == name])
-        asked.append(wallet.table(name).select(F.lit(name).alias("table_name"), F.lit("missing_ref").alias("constraint_name"),
-                                               F.col(key_column(name)).cast("bigint").alias("key_value"), F.inline(ids))
-                     .filter("id is not null"))
+        asked.append(wallet.table(name).select(F.lit(name).alias("table_name"), F.col(key_column(name)).cast("bigint").alias("key_value"),
+                                               F.inline(ids)).filter("id is not null"))
+    return reduce(DataFrame.unionByName, asked)
+
+
+def missing_ids(wallet: Wallet) -> DataFrame:
+    """``target`` and ``id``, once each, of the rows that are referred to but lacking; looked up in one join.
+
+    An anti join would be planned once per referring table, each with its own scan of all known ids.
+    """
     known = [wallet.table(target).select(F.lit(target).alias("target"), F.col(column).cast("bigint").alias("id"), F.lit(True).alias("_known"))
              for target, column in dict.fromkeys((target, column) for *_, target, column in REFERENCES)]
-    return (reduce(DataFrame.unionByName, asked)
-            .join(reduce(DataFrame.unionByName, known), ["target", "id"], "left")
-            .filter("_known is null").drop("target", "id", "_known"))
+    return (_references(wallet).select("target", "id").distinct()
+            .join(reduce(DataFrame.unionByName, known).hint("merge"), ["target", "id"], "left")
+            .filter("_known is null").select("target", "id"))
+
+
+def _missing_references(wallet: Wallet) -> DataFrame:
+    """Rows with an id that its table lacks. Only the lacking ids are joined to the rows, so busy users need no sort."""
+    missing = missing_ids(wallet).transform(checkpointed)
+    if missing.count() <= FEW_IDS:
+        missing = F.broadcast(missing)
+    return _references(wallet).join(missing, ["target", "id"]).select(
+        "table_name", F.lit("missing_ref").alias("constraint_name"), "key_value")
 
 
 def _repeated_keys(wallet: Wallet) -> DataFrame:

@@ -37,6 +37,17 @@ def test_each_rule_is_reported(spark):
                    ("budgets", "unique", 13)}
 
 
+
+def test_lacking_ids_are_looked_up_once_each(spark):
+    from builders import T0, money, wallet
+    w = wallet(spark, transfers=[(i, 1, 99 if i % 2 else 2, money(5), None, None, T0) for i in range(40)])
+    lacking = integrity.missing_ids(w)
+    assert [tuple(r) for r in lacking.collect()] == [("users", 99)]
+    assert "BroadcastExchange" not in lacking._jdf.queryExecution().executedPlan().toString()
+    got = {tuple(r) for r in integrity.constraint_report(w).collect()}
+    assert got == {("transfers", "missing_ref", i) for i in range(1, 40, 2)}
+
+
 def test_payment_cycles_match_brute_force(spark, sf001):
     df = jobs.payment_cycles(spark, sf001)
     assert_same(df, sf001, graph.PAYMENT_CYCLES_SQL, ["user_a", "user_b", "user_c"])
