@@ -17,8 +17,9 @@ with a seed in common can hold equal windows:
    suffixes with no boundary between them start with the same window.
 3. Each document gathers its repeated windows and drops the bytes they cover.
 
-A seed with very many different surroundings is split by the content of its
-windows, so equal windows still meet. Defined cases: null texts count as empty;
+Around a seed with very many different surroundings every window is a run of its
+own, with the whole window as its seed: equal ones still meet, and as they are equal
+as strings none of their bytes are compared. Defined cases: null texts count as empty;
 texts shorter than ``length`` are kept whole; a null id comes before all others;
 rows that repeat an id are ordered by a hash of their text, and rows that are
 equal throughout share one result.
@@ -165,30 +166,38 @@ def meet_by_seed(runs: DataFrame) -> DataFrame:
 
 
 def strings_of(open_runs: DataFrame, docs: DataFrame, length: int) -> DataFrame:
-    """The bytes of the runs to be compared: ``seed``, ``id``, ``at``, ``bytes``."""
+    """The bytes of the runs to be compared: ``seed``, ``id``, ``at``, ``bytes``.
+
+    Of crowded seeds each window has a row without bytes, whose ``seed`` is the hash of the window.
+    """
     wanted = open_runs.groupBy("id").agg(F.collect_list(F.struct("at", "size", "seed", "crowd")).alias("runs"))
 
     def run(batches):
         for batch in batches:
-            out = []
+            out, windows = [], []
             for id_, tie, text, runs in zip(*(batch.column(c).to_pylist() for c in ("id", "tie", "text", "runs"))):
-                data = text.encode()
+                data, parts, places, held = text.encode(), [], [], 0
                 for r in runs:
                     start = r["at"] - (tie << TIE)
                     if not 0 <= start < 1 << TIE:
                         continue
+                    part = data[start: start + r["size"] + length - 1]
                     if r["crowd"] <= CROWD:
-                        out.append((r["seed"], id_, r["at"], data[start: start + r["size"] + length - 1]))
-                        continue
-                    part = np.frombuffer(data[start: start + r["size"] + length - 1], np.uint8)
-                    first = np.arange(r["size"])
-                    # The same divisor for all runs of a seed, whatever their size: equal windows get equal keys.
-                    share = StringHasher(part)(first, first + length) % np.uint64(-(-r["crowd"] // CROWD) * (length - SEED + 1))
-                    keys = mix(np.uint64(r["seed"] % (1 << 64)) + share).view(np.int64)
-                    out += [(int(k), id_, r["at"] + i, part[i: i + length].tobytes()) for i, k in enumerate(keys)]
+                        out.append((r["seed"], id_, r["at"], part))
+                    else:
+                        places.append((held, r["at"], r["size"]))
+                        parts.append(part)
+                        held += len(part)
+                if parts:
+                    first, at = (np.concatenate([np.arange(p[i], p[i] + p[2]) for p in places]) for i in (0, 1))
+                    hasher = StringHasher(np.frombuffer(b"".join(parts), np.uint8))
+                    windows.append((hasher(first, first + length).view(np.int64), np.full(len(at), id_), at))
             if out:
                 yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
                     zip(*out), (pa.int64(), pa.int64(), pa.int64(), pa.binary()))], ["seed", "id", "at", "bytes"])
+            if windows:
+                seed, id_, at = map(np.concatenate, zip(*windows))
+                yield _table(seed=seed, id=id_, at=at, bytes=pa.nulls(len(at), pa.binary()))
 
     return docs.join(wanted, "id").mapInArrow(run, "seed bigint, id bigint, at bigint, bytes binary")
 
@@ -252,6 +261,15 @@ def compare_strings(strings: DataFrame, length: int) -> DataFrame:
 
     def run(batches):
         for table in _whole_keys(batches, "seed", TEXT_BYTES):
+            crowded = table.filter(table.column("bytes").is_null())
+            if crowded.num_rows:
+                seed, id_, at = (crowded.column(c).to_numpy() for c in ("seed", "id", "at"))
+                order, new = in_groups(seed, id_, at)
+                late = order[~new]
+                yield _table(id=id_[late], at=at[late], size=np.ones(len(late), np.int64))
+                table = table.filter(table.column("bytes").is_valid())
+            if not table.num_rows:
+                continue
             _, data, offsets = next(chunks(table.column("bytes"), 1 << 62))
             row = np.repeat(np.arange(table.num_rows), np.diff(offsets))
             text = np.full(len(data) + table.num_rows, 255, np.uint8)  # never a byte of UTF-8

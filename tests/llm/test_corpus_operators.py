@@ -87,6 +87,16 @@ def test_passage_in_very_many_surroundings(spark, monkeypatch):
         assert kept[i] == "".join(c for at, c in enumerate(text) if at not in gone), i
 
 
+def test_crowded_passages_are_not_sent_window_by_window(spark, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "CROWD", 4)
+    rng = random.Random(9)
+    passage = words(rng, 20)[:60]
+    texts = spark.createDataFrame([(i, 0, words(rng, 30) + passage + words(rng, 30)) for i in range(40)], "id long, tie long, text string")
+    met = repeated_passages.meet_by_seed(repeated_passages.runs_of_documents(texts, 100)).filter("seed is not null")
+    sent = repeated_passages.strings_of(met, texts, 100).selectExpr("count(*) as n", "coalesce(sum(octet_length(bytes)), 0) as bytes").first()
+    assert sent.n > 40 and sent.bytes <= texts.selectExpr("sum(octet_length(text))").first()[0]
+
+
 def test_token_records_hold_the_ids_of_the_whole_texts(spark, docs, rows):
     from tokenizers import Tokenizer
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
