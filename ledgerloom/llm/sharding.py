@@ -17,6 +17,7 @@ replaced.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,16 @@ from ledgerloom.llm.storage import saved, unused_name
 from ledgerloom.llm.text import sorted_runs
 
 BUCKET_BYTES = 32 << 20
+BATCH_ROWS = 1_000
+
+
+def shuffled(table: pa.Table, seed: list[int], place: str) -> Iterator[pa.RecordBatch]:
+    """The rows of ``table`` in random order, numbered in ``place``; beside one copy of them only a batch is held."""
+    order = np.arange(table.num_rows)
+    np.random.default_rng(seed).shuffle(order)
+    for start in range(0, len(order), BATCH_ROWS):
+        rows = order[start: start + BATCH_ROWS]
+        yield from table.take(pa.array(rows)).append_column(place, pa.array(np.arange(start, start + len(rows)))).combine_chunks().to_batches()
 
 
 def shard_of(doc_id: str, shards: int, seed: int = 0) -> Column:
@@ -51,11 +62,9 @@ def shuffled_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     def run(batches):
         for table in sorted_runs(batches, "shard", "bucket"):
-            rng = np.random.default_rng([seed, table.column("shard")[0].as_py(), table.column("bucket")[0].as_py()])
-            order = np.arange(table.num_rows)
-            rng.shuffle(order)
-            yield from (table.take(pa.array(order)).append_column(place, pa.array(np.arange(table.num_rows)))
-                        .combine_chunks().to_batches(max_chunksize=10_000))
+            table = table.combine_chunks()
+            yield from shuffled(table, [seed, table.column("shard")[0].as_py(), table.column("bucket")[0].as_py()], place)
+            del table  # before the next bucket is gathered
 
     columns = ", ".join(f"`{c}` {t}" for c, t in scattered.dtypes)
     written = saved(scattered.repartition("shard", "bucket").sortWithinPartitions("shard", "bucket", "doc_id", "text")

@@ -101,6 +101,13 @@ def shingles(words: np.ndarray, n: int) -> np.ndarray:
     return mix(total + np.uint64(n))
 
 
+def _joined(batches: list[pa.RecordBatch]) -> pa.Table:
+    """The ``batches`` as one table; the list is emptied, so that only the table holds their memory."""
+    table = pa.Table.from_batches(batches)
+    batches.clear()
+    return table
+
+
 def sorted_runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
     """Rows with equal ``keys`` as one table each, from a partition sorted by them."""
     pending: list[pa.RecordBatch] = []
@@ -116,9 +123,8 @@ def sorted_runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Ta
         for a, b in zip(cuts, cuts[1:]):
             key = tuple(c[a] for c in columns)
             if pending and key != last:
-                yield pa.Table.from_batches(pending)
-                pending = []
+                yield _joined(pending)
             pending.append(batch.slice(a, b - a))
             last = key
     if pending:
-        yield pa.Table.from_batches(pending)
+        yield _joined(pending)

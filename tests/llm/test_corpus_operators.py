@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerloom.llm import (checksums, decontamination, mixing, near_duplicates, neighbours, quality, repeated_passages,
@@ -147,6 +148,15 @@ def test_shards_are_gapless_and_grow_into_the_new_one(spark, docs, rows):
         assert own == list(range(len(own)))
 
 
+def test_shuffling_a_bucket_holds_one_copy_of_it():
+    table = pa.table({"text": ["x" * 1000] * 20_000})
+    before, places = pa.total_allocated_bytes(), 0
+    for batch in sharding.shuffled(table, [0], "place"):
+        assert pa.total_allocated_bytes() - before < table.nbytes / 4
+        places += batch.num_rows
+    assert places == 20_000
+
+
 def test_mixture_keeps_every_document_and_its_repetition_limit(docs, rows):
     got = mixing.mix_sources(docs, max_repeats=1.5).collect()
     assert {(r.doc_id, r.text) for r in got} == {(d, t) for d, t, _ in rows}
