@@ -7,8 +7,10 @@ import tempfile
 import pytest
 
 from ledgerloom import schemas
+from ledgerloom.operators import command_log
 from ledgerloom.plans import jobs
-from ledgerloom.sources.tables import read_wallet
+from ledgerloom.sources.commands import parse_commands
+from ledgerloom.sources.tables import read_command_log, read_wallet
 
 READ_JOBS = [
     "flow_summary", "spend_by_tag", "income_by_tag", "spend_by_counterparty", "tag_share", "trailing_stats",
@@ -91,3 +93,34 @@ def test_new_rows_are_numbered_from_stored_counters(spark, sf0001, curated):
         assert wallet.last_ids[name] == wallet.last_id(name) == raw.last_id(name) > 0
     shorter = wallet.replace(budgets=wallet.budgets.filter("budget_id < 0"))
     assert shorter.last_id("budgets") == 0 and "users" in shorter.last_ids
+
+
+def test_bodies_are_taken_apart_once(spark, sf0001):
+    parsed = parse_commands(read_command_log(spark, sf0001))
+    spark.conf.set("spark.sql.debug.maxToStringFields", 1000)
+    try:
+        looked_up = _plan(parsed).count("$.")
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert looked_up == 0
+
+
+def test_a_log_in_one_file_is_parsed_by_many_tasks(spark, sf0001, monkeypatch):
+    given = []
+
+    def parse(commands):
+        given.append(commands)
+        raise InterruptedError
+
+    monkeypatch.setattr(command_log, "parse_commands", parse)
+    with pytest.raises(InterruptedError):
+        command_log.apply_log(read_wallet(spark, sf0001), read_command_log(spark, sf0001).coalesce(1))
+    assert "Exchange hashpartitioning(seq" in _plan(given[0])
+
+
+def test_largest_ids_are_found_without_removing_copies(spark, sf0001):
+    raw = read_wallet(spark, sf0001)
+    once = raw.deduplicated()
+    assert once.delivered["transfers"] is raw.transfers and once.last_id("transfers") == raw.last_id("transfers")
+    shorter = once.replace(transfers=once.transfers.filter("transfer_id < 0"))
+    assert shorter.last_id("transfers") == 0 and "audit_logs" in shorter.delivered
